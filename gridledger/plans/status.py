@@ -192,7 +192,7 @@ def status_log_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) used by the tests to check the jobs above on the same tables.
 
-_SQL_EVENTS = r"""
+STATUS_EVENTS_CTE = r"""
 ev AS (
   SELECT job_id, jobstatus, computingsite, CAST(modiftime_extended AS TIMESTAMP) AS ts
   FROM job_status_log
@@ -210,7 +210,7 @@ _SQL_DURATIONS = ",\n  ".join(
     f"NULLIF(SUM(CASE WHEN jobstatus = '{s}' THEN us END), 0) / 1e6 AS js_{s}" for s in TRACKED_STATES)
 
 JOB_STATUS_SUMMARY_SQL = f"""
-WITH {_SQL_EVENTS}
+WITH {STATUS_EVENTS_CTE}
 SELECT job_id,
   arg_min(jobstatus, rn) AS js_start, arg_max(jobstatus, rn) AS js_end,
   string_agg(code, '' ORDER BY rn) AS js_path,
@@ -220,39 +220,39 @@ FROM iv GROUP BY job_id
 """
 
 STATE_DURATIONS_SQL = f"""
-WITH {_SQL_EVENTS}
+WITH {STATUS_EVENTS_CTE}
 SELECT job_id, jobstatus AS state, SUM(us) / 1e6 AS seconds, CAST(COUNT(*) AS INTEGER) AS visits
 FROM iv WHERE nxt IS NOT NULL AND jobstatus IN ({", ".join(f"'{s}'" for s in TRACKED_STATES)})
 GROUP BY job_id, jobstatus HAVING SUM(us) > 0
 """
 
 STATE_PATH_SQL = f"""
-WITH {_SQL_EVENTS}
+WITH {STATUS_EVENTS_CTE}
 SELECT job_id, string_agg(code, '' ORDER BY rn) AS js_path, CAST(COUNT(*) AS INTEGER) AS n_events
 FROM iv GROUP BY job_id
 """
 
 STATE_ENDPOINTS_SQL = f"""
-WITH {_SQL_EVENTS}
+WITH {STATUS_EVENTS_CTE}
 SELECT job_id, arg_min(jobstatus, rn) AS js_start, arg_max(jobstatus, rn) AS js_end,
   MIN(ts) AS js_first_state_time, MAX(ts) AS js_last_state_time
 FROM iv GROUP BY job_id
 """
 
 STATE_INTERVALS_SQL = f"""
-WITH {_SQL_EVENTS}
+WITH {STATUS_EVENTS_CTE}
 SELECT job_id, ts AS event_time, jobstatus, nxt AS next_time, us / 1e6 AS seconds FROM iv
 """
 
 STATE_TRANSITION_COUNTS_SQL = f"""
-WITH {_SQL_EVENTS},
+WITH {STATUS_EVENTS_CTE},
 pairs AS (SELECT job_id, jobstatus AS from_state, LEAD(jobstatus) OVER (PARTITION BY job_id ORDER BY ts, jobstatus) AS to_state, us FROM iv)
 SELECT from_state, to_state, COUNT(*) AS n, AVG(us) / 1e6 AS avg_seconds, COUNT(DISTINCT job_id) AS n_jobs
 FROM pairs WHERE us IS NOT NULL GROUP BY from_state, to_state
 """
 
 RARE_STATE_PATHS_SQL = f"""
-WITH {_SQL_EVENTS},
+WITH {STATUS_EVENTS_CTE},
 p AS (SELECT job_id, string_agg(code, '' ORDER BY rn) AS js_path FROM iv GROUP BY job_id),
 c AS (SELECT js_path, COUNT(*) AS n_jobs, MIN(job_id) AS example_job_id FROM p GROUP BY js_path)
 SELECT js_path, n_jobs, n_jobs / SUM(n_jobs) OVER () AS share, n_jobs / SUM(n_jobs) OVER () < 0.001 AS rare,
