@@ -68,13 +68,9 @@ def _endpoint_aggs() -> list[Column]:
     ]
 
 
-def _duration_aggs(as_micros: bool = False) -> list[Column]:
-    out = []
-    for state in TRACKED_STATES:
-        total = F.sum(F.when(F.col("jobstatus") == F.lit(state), F.col("interval_us")))
-        value = total if as_micros else _micros_to_seconds(F.nullif(total, F.lit(0)))
-        out.append(value.alias(f"js_{state}"))
-    return out
+def _duration_aggs() -> list[Column]:
+    return [F.expr(f"nullif(sum(CASE WHEN jobstatus = '{s}' THEN interval_us END), 0) / 1000000.0").alias(f"js_{s}")
+            for s in TRACKED_STATES]
 
 
 def state_path(events: DataFrame, key: str = KEY) -> DataFrame:
@@ -137,6 +133,26 @@ def boundary_gaps(events: DataFrame, cut, key: str = KEY) -> DataFrame:
                       / F.lit(1_000_000.0)).alias("gap_seconds")))
 
 
+def merged_summary_exprs(credit_gap: bool = True, old: str = "o_", new: str = "n_") -> list[str]:
+    """SQL expressions merging an earlier (``old``-prefixed) and a later (``new``-prefixed)
+    summary held side by side in one row; either side may be absent (all null)."""
+    both = f"({old}js_start IS NOT NULL AND {new}js_start IS NOT NULL)"
+    gap = f"((unix_micros({new}js_first_state_time) - unix_micros({old}js_last_state_time)) / 1000000.0)"
+    out = [f"CASE WHEN {both} THEN {old}{c} ELSE coalesce({old}{c}, {new}{c}) END AS {c}"
+           for c in ("js_start", "js_first_state_time")]
+    out += [f"CASE WHEN {both} THEN {new}{c} ELSE coalesce({new}{c}, {old}{c}) END AS {c}"
+            for c in ("js_end", "js_last_state_time")]
+    out.insert(2, f"CASE WHEN {both} THEN concat({old}js_path, {new}js_path) "
+                  f"ELSE coalesce({old}js_path, {new}js_path) END AS js_path")
+    for state in TRACKED_STATES:
+        c = f"js_{state}"
+        total = f"coalesce({old}{c}, 0D) + coalesce({new}{c}, 0D)"
+        if credit_gap:
+            total += f" + CASE WHEN {old}js_end = '{state}' THEN {gap} ELSE 0D END"
+        out.append(f"CASE WHEN {both} THEN nullif({total}, 0D) ELSE coalesce({old}{c}, {new}{c}) END AS {c}")
+    return out
+
+
 def merge_summaries(old: DataFrame, new: DataFrame, credit_gap: bool = True, key: str = KEY) -> DataFrame:
     """Merge summaries of two disjoint slices, the stored one (``old``) being earlier.
 
@@ -145,27 +161,9 @@ def merge_summaries(old: DataFrame, new: DataFrame, credit_gap: bool = True, key
     ``credit_gap`` the time between the slices is charged to the old last state (if tracked);
     without it that time is lost.
     """
-    o = old.select(key, *[F.col(c).alias(f"o_{c}") for c in SUMMARY_COLUMNS])
-    n = new.select(key, *[F.col(c).alias(f"n_{c}") for c in SUMMARY_COLUMNS])
-    j = o.join(n, key, "full_outer")
-    both = F.col("o_js_start").isNotNull() & F.col("n_js_start").isNotNull()
-    gap = ((F.unix_micros("n_js_first_state_time") - F.unix_micros("o_js_last_state_time"))
-           / F.lit(1_000_000.0))
-    cols = [F.col(key)]
-    for c in ("js_start", "js_first_state_time"):
-        cols.append(F.when(both, F.col(f"o_{c}")).otherwise(F.coalesce(F.col(f"o_{c}"), F.col(f"n_{c}"))).alias(c))
-    for c in ("js_end", "js_last_state_time"):
-        cols.append(F.when(both, F.col(f"n_{c}")).otherwise(F.coalesce(F.col(f"n_{c}"), F.col(f"o_{c}"))).alias(c))
-    cols.insert(3, F.when(both, F.concat("o_js_path", "n_js_path"))
-                .otherwise(F.coalesce("o_js_path", "n_js_path")).alias("js_path"))
-    for state in TRACKED_STATES:
-        c = f"js_{state}"
-        total = F.coalesce(F.col(f"o_{c}"), F.lit(0.0)) + F.coalesce(F.col(f"n_{c}"), F.lit(0.0))
-        if credit_gap:
-            total = total + F.when(both & (F.col("o_js_end") == F.lit(state)), gap).otherwise(F.lit(0.0))
-        merged = F.when(both, F.nullif(total, F.lit(0.0))).otherwise(F.coalesce(F.col(f"o_{c}"), F.col(f"n_{c}")))
-        cols.append(merged.alias(c))
-    return j.select(*cols).select(key, *SUMMARY_COLUMNS)
+    o = old.selectExpr(key, *[f"{c} AS o_{c}" for c in SUMMARY_COLUMNS])
+    n = new.selectExpr(key, *[f"{c} AS n_{c}" for c in SUMMARY_COLUMNS])
+    return o.join(n, key, "full_outer").selectExpr(key, *merged_summary_exprs(credit_gap)).select(key, *SUMMARY_COLUMNS)
 
 
 def merge_overlapping_summaries(parts: DataFrame, key: str = KEY) -> DataFrame:
