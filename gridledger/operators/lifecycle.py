@@ -69,7 +69,7 @@ def _endpoint_aggs() -> list[Column]:
 
 
 def _duration_aggs() -> list[Column]:
-    return [F.expr(f"nullif(sum(CASE WHEN jobstatus = '{s}' THEN interval_us END), 0) / 1000000.0").alias(f"js_{s}")
+    return [F.expr(f"nullif(sum(CASE WHEN jobstatus = '{s}' THEN interval_us END), 0) / 1000000D").alias(f"js_{s}")
             for s in TRACKED_STATES]
 
 
@@ -137,7 +137,7 @@ def merged_summary_exprs(credit_gap: bool = True, old: str = "o_", new: str = "n
     """SQL expressions merging an earlier (``old``-prefixed) and a later (``new``-prefixed)
     summary held side by side in one row; either side may be absent (all null)."""
     both = f"({old}js_start IS NOT NULL AND {new}js_start IS NOT NULL)"
-    gap = f"((unix_micros({new}js_first_state_time) - unix_micros({old}js_last_state_time)) / 1000000.0)"
+    gap = f"((unix_micros({new}js_first_state_time) - unix_micros({old}js_last_state_time)) / 1000000D)"
     out = [f"CASE WHEN {both} THEN {old}{c} ELSE coalesce({old}{c}, {new}{c}) END AS {c}"
            for c in ("js_start", "js_first_state_time")]
     out += [f"CASE WHEN {both} THEN {new}{c} ELSE coalesce({new}{c}, {old}{c}) END AS {c}"
