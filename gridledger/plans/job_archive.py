@@ -216,8 +216,15 @@ def enrich_retries(spark: SparkSession, links: DataFrame, archive: str, start, e
     is not ``finished``. The list is ascending with repeats and replaces the stored one;
     ``accumulate`` instead keeps the sorted set union with the stored list.
     """
-    batch = only_retries(extract_retry_links(links, start, end, closed="left"))
+    return apply_retry_links(spark, extract_retry_links(links, start, end, closed="left"), archive, accumulate)
+
+
+def apply_retry_links(spark: SparkSession, links: DataFrame, archive: str, accumulate: bool = False) -> dict:
+    """Apply a batch of links ``(old_job_id, new_job_id, relation_type)`` to the job archive."""
+    batch = only_retries(links).select("old_job_id", "new_job_id")
     read = slice_stats(batch, "old_job_id")
+    if not read["rows_read"]:
+        return {**read, "parents_patched": 0, "parents_unmatched": 0, "partitions": []}
     stored = key_range(_archive_columns(spark, archive, "jobstatus", "child_ids"), "job_id", read)
     parents = batch.select(F.col("old_job_id").alias("job_id"))
     targets = not_finished(locate_targets(parents, stored))
@@ -232,7 +239,7 @@ def enrich_retries(spark: SparkSession, links: DataFrame, archive: str, start, e
                  write_nulls=True)
     stats = {**read, "parents_patched": done["rows"], "parents_unmatched": unmatched,
              "partitions": done["partitions"]}
-    log.info("retry enrichment %s..%s: %s", start, end, stats)
+    log.info("retry enrichment: %s", stats)
     return stats
 
 

@@ -119,6 +119,12 @@ def enrich_formats(spark: SparkSession, formats: DataFrame, archive: str, since,
     floor task's year onward are scanned. Rows naming no archived task are counted.
     """
     batch = extract_task_formats(formats, since, until, closed=closed)
+    return apply_formats(spark, batch, archive, use_floor)
+
+
+def apply_formats(spark: SparkSession, batch: DataFrame, archive: str, use_floor: bool = False) -> dict:
+    """Apply a batch of format rows to the task archive; per task the newest row wins."""
+    batch = latest_rows(batch.where(F.col("output_formats").isNotNull()), "task_id", ["tstamp"])
     tasks = _archive(spark, archive).select("ind", "task_id")
     if use_floor:
         m = batch.agg(F.min("task_id")).first()[0]
@@ -130,7 +136,7 @@ def enrich_formats(spark: SparkSession, formats: DataFrame, archive: str, since,
     done = patch(spark, archive, match_formats(tasks, batch), "task_id", ["output_formats"],
                  task_archive_schema(spark), write_nulls=True)
     stats = {"tasks_patched": done["rows"], "rows_unmatched": unmatched, "partitions": done["partitions"]}
-    log.info("format enrichment since %s: %s", since, stats)
+    log.info("format enrichment: %s", stats)
     return stats
 
 

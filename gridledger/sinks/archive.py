@@ -47,13 +47,17 @@ def touched_partitions(batch: DataFrame) -> list[str]:
     return sorted(r[0] for r in batch.select("ind").distinct().collect() if r[0] is not None)
 
 
-def _replace_partitions(spark: SparkSession, path: str, merged: DataFrame, schema: StructType, key: str,
+def _keys(key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def _replace_partitions(spark: SparkSession, path: str, merged: DataFrame, schema: StructType, key,
                         label: str) -> None:
     """Write merged rows to a staging folder, then swap them in for their partitions."""
     stage = run_dir(spark, f"stage-{label}")
     # Rebalancing on ind lets adaptive execution split a hot partition into several files
     # and pack small ones together; sorting by key keeps row-group statistics selective.
-    (merged.hint("rebalance", "ind").sortWithinPartitions("ind", key)
+    (merged.hint("rebalance", "ind").sortWithinPartitions("ind", *_keys(key))
            .write.mode("overwrite").partitionBy("ind").parquet(stage))
     staged = spark.read.schema(schema).parquet(stage)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -74,7 +78,7 @@ def stage(spark: SparkSession, df: DataFrame, label: str, partition: str | None
     return spark.read.schema(df.schema).parquet(path)
 
 
-def upsert(spark: SparkSession, path: str, batch: DataFrame, key: str, order: list[Column | str],
+def upsert(spark: SparkSession, path: str, batch: DataFrame, key: str | list[str], order: list[Column | str],
            schema: StructType, keep_fields: list[str] | None = None) -> dict:
     """Insert or wholly replace rows by ``(ind, key)``.
 
@@ -90,10 +94,10 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, key: str, order: li
     stored = read_archive(spark, path, schema, parts)
     candidates = (stored.withColumn("_from_batch", F.lit(0))
                   .unionByName(staged.withColumn("_from_batch", F.lit(1))))
-    merged = latest_rows(candidates, ["ind", key], [*order, "_from_batch"]).drop("_from_batch")
+    merged = latest_rows(candidates, ["ind", *_keys(key)], [*order, "_from_batch"]).drop("_from_batch")
     if keep_fields:
-        old = stored.select("ind", key, *[F.col(c).alias(f"_old_{c}") for c in keep_fields])
-        merged = merged.join(old, ["ind", key], "left").select(
+        old = stored.select("ind", *_keys(key), *[F.col(c).alias(f"_old_{c}") for c in keep_fields])
+        merged = merged.join(old, ["ind", *_keys(key)], "left").select(
             *[F.coalesce(F.col(c), F.col(f"_old_{c}")).alias(c) if c in keep_fields else F.col(c)
               for c in merged.columns])
     _replace_partitions(spark, path, align(merged, schema), schema, key, "upsert")
