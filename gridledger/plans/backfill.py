@@ -1,0 +1,27 @@
+"""Late-data repair: re-run one pipeline over a day, a range or all history in one run.
+
+Rows that reach the sources after their window was processed are picked up by running the
+pipeline's range form; only the partitions the range touches are rewritten.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gridledger.plans import job_archive as ja
+from gridledger.plans import task_archive as ta
+
+
+def backfill(spark: SparkSession, pipeline: str, source: DataFrame, archive: str, start, end) -> dict:
+    """Run ``pipeline`` (jobs, tasks, status, retries or formats) over ``[start, end)``."""
+    if pipeline == "jobs":
+        return ja.backfill_jobs(spark, source, archive, start, end, keep_enrichment=True)
+    if pipeline == "tasks":
+        return ta.ingest_tasks(spark, source, archive, start, end, keep_enrichment=True)
+    if pipeline == "status":
+        return ja.backfill_status(spark, source, archive, start, end)
+    if pipeline == "retries":
+        return ja.enrich_retries(spark, source, archive, start, end)
+    if pipeline == "formats":
+        return ta.enrich_formats(spark, source, archive, start, end, closed="left")
+    raise ValueError(f"unknown pipeline {pipeline!r}")

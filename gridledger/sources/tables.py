@@ -77,15 +77,28 @@ def _text_bound(t) -> str:
     return text + (f".{d.microsecond:06d}" if d.microsecond else "")
 
 
+def _coarse_text_window(c: Column, start, end) -> Column:
+    """A superset of the window on a text time column that Parquet can evaluate on the raw text.
+
+    Text times sort like the instants they encode, with fractions sorting after the whole
+    second, so ``[start second, end second + '~')`` covers every text inside the window.
+    """
+    lo = as_datetime(start).strftime("%Y-%m-%d %H:%M:%S")
+    cond = c >= F.lit(lo)
+    if end is not None:
+        cond = cond & (c < F.lit(as_datetime(end).strftime("%Y-%m-%d %H:%M:%S") + "~"))
+    return cond
+
+
 def extract_jobs(jobs: DataFrame, start, end, closed: str = "both") -> DataFrame:
     """Archived jobs whose ``statechangetime`` lies in the window (both ends included by default).
 
-    The comparison runs on the text column so that it is pushed to the scan; the text form
-    sorts like the time it encodes. Rows whose time does not parse are never selected.
+    A coarse range on the raw text is pushed to the scan; the exact test runs on the parsed
+    time. Rows whose time does not parse are never selected.
     """
     c = F.col("statechangetime")
-    window = _in_window(c, _text_bound(start), _text_bound(end), closed)
-    return jobs.where(window & parse_text_time(c).isNotNull())
+    exact = _in_window(parse_text_time(c), ts_lit(start), ts_lit(end), closed)
+    return jobs.where(_coarse_text_window(c, start, end) & exact)
 
 
 def extract_tasks(tasks: DataFrame, start, end, closed: str = "both") -> DataFrame:
@@ -100,11 +113,8 @@ def extract_tasks(tasks: DataFrame, start, end, closed: str = "both") -> DataFra
 def extract_status_log(log: DataFrame, start, end, closed: str = "both") -> DataFrame:
     """Status rows whose event time ``modiftime_extended`` lies in the window."""
     c = parse_text_time("modiftime_extended")
-    raw = F.col("modiftime_extended")
-    lo, hi = as_datetime(start), as_datetime(end)
-    # A coarse filter on the raw text reaches the scan; the exact test runs on the parsed time.
-    coarse = (raw >= F.lit(lo.strftime("%Y-%m-%d %H:%M:%S"))) & (raw < F.lit(hi.strftime("%Y-%m-%d %H:%M:%S") + "~"))
-    return log.where(coarse & _in_window(c, ts_lit(lo), ts_lit(hi), closed))
+    coarse = _coarse_text_window(F.col("modiftime_extended"), start, end)
+    return log.where(coarse & _in_window(c, ts_lit(start), ts_lit(end), closed))
 
 
 def extract_retry_links(links: DataFrame, start, end, closed: str = "both") -> DataFrame:
