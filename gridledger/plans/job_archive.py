@@ -203,7 +203,7 @@ def backfill_status_range(spark: SparkSession, data_dir: str, first_day=None, en
         backfill_status(spark, status_log, archive, first_day, end_day)
     touched = lc.status_events(extract_status_log(status_log, as_datetime(first_day), as_datetime(end_day),
                                                   closed="left")).select("job_id").distinct()
-    return _summaries_of(spark, archive).join(touched, "job_id", "left_semi")
+    return _summaries_of(spark, archive).join(touched, "job_id", "left_semi").select("ind", "job_id", *SUMMARY_COLUMNS)
 
 
 # -- retry enrichment -------------------------------------------------------------------

@@ -114,14 +114,23 @@ def job_row_problem(df: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason)
 
 
-def quarantine_malformed_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job rows that fail validation, with the first reason; see :func:`split_valid_jobs`."""
-    checked = job_row_problem(load(spark, data_dir, "archived_jobs"))
-    return checked.where(F.col("reason").isNotNull()).select("job_id", "modificationtime", "reason")
+def quarantine_malformed_jobs(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Job rows that fail validation, with the first failing reason.
+
+    The failing rows are written with their reason to a quarantine table (default: a new
+    folder under the shared folder) and read back; :func:`split_valid_jobs` also returns
+    the clean rows for the next step.
+    """
+    from gridledger.session import run_dir
+    path = quarantine or run_dir(spark, "quarantine")
+    split_valid_jobs(load(spark, data_dir, "archived_jobs"), path)
+    stored = spark.read.schema(job_row_problem(load(spark, data_dir, "archived_jobs")).schema).parquet(path)
+    return stored.select("job_id", "modificationtime", "reason")
 
 
 def split_valid_jobs(jobs: DataFrame, quarantine_path: str) -> DataFrame:
-    """Write rows failing validation with their reason to ``quarantine_path`` and return the clean rows."""
+    """Write rows failing validation with their reason to ``quarantine_path`` (replacing it)
+    and return the clean rows."""
     checked = job_row_problem(jobs)
-    checked.where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine_path)
+    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
     return checked.where(F.col("reason").isNull()).drop("reason")

@@ -157,7 +157,7 @@ def enrich_output_formats(spark: SparkSession, data_dir: str, since=None) -> Dat
         return _formats_view(spark, archive).limit(0)
     enrich_formats(spark, formats, archive, since)
     batch = extract_task_formats(formats, since).select("task_id")
-    return _formats_view(spark, archive).join(batch, "task_id", "left_semi")
+    return _formats_view(spark, archive).join(batch, "task_id", "left_semi").select("ind", "task_id", "output_formats")
 
 
 def backfill_output_formats(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
@@ -171,7 +171,7 @@ def backfill_output_formats(spark: SparkSession, data_dir: str, start=None, end=
         start, end = lo, hi + timedelta(microseconds=1)
     enrich_formats(spark, formats, archive, start, end, closed="left")
     batch = extract_task_formats(formats, start, end, closed="left").select("task_id")
-    return _formats_view(spark, archive).join(batch, "task_id", "left_semi")
+    return _formats_view(spark, archive).join(batch, "task_id", "left_semi").select("ind", "task_id", "output_formats")
 
 
 def enriched_task_archive(spark: SparkSession, data_dir: str) -> DataFrame:
