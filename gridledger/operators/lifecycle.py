@@ -27,13 +27,16 @@ def status_events(log: DataFrame, key: str = KEY) -> DataFrame:
                .where(F.col("event_time").isNotNull() & F.col(key).isNotNull()))
 
 
-def _order(key: str) -> Window:
-    return Window.partitionBy(key).orderBy("event_time", "jobstatus")
+def _order(key: str, columns: list[str]) -> Window:
+    """Events in time order, ties by state; equal events at one instant are further ordered
+    by site (nulls first) so that "the last event" is always the same row."""
+    tie = ["computingsite"] if "computingsite" in columns else []
+    return Window.partitionBy(key).orderBy("event_time", "jobstatus", *tie)
 
 
 def state_intervals(events: DataFrame, key: str = KEY) -> DataFrame:
     """Each event with the next event time of the same job and the seconds until it."""
-    nxt = F.lead("event_time").over(_order(key))
+    nxt = F.lead("event_time").over(_order(key, events.columns))
     micros = F.unix_micros(F.col("next_time")) - F.unix_micros(F.col("event_time"))
     return (events.withColumn("next_time", nxt)
                   .withColumn("interval_us", micros)

@@ -203,7 +203,7 @@ iv AS (
   SELECT *, LEAD(ts) OVER w AS nxt, ROW_NUMBER() OVER w AS rn,
          epoch_us(LEAD(ts) OVER w) - epoch_us(ts) AS us,
          CASE jobstatus {codes} ELSE '?' END AS code
-  FROM ev WINDOW w AS (PARTITION BY job_id ORDER BY ts, jobstatus)
+  FROM ev WINDOW w AS (PARTITION BY job_id ORDER BY ts, jobstatus, computingsite NULLS FIRST)
 )""".replace("{codes}", " ".join(f"WHEN '{s}' THEN '{c}'" for s, c in STATE_CODES.items()))
 
 _SQL_DURATIONS = ",\n  ".join(
@@ -277,3 +277,79 @@ SELECT CAST(arr AS DATE) AS day, SUM(n) AS rows, SUM(n - 1) AS repeated_rows,
   SUM(CASE WHEN epoch_us(arr) - epoch_us(evt) > 3600000000 THEN n ELSE 0 END) AS late_rows
 FROM t GROUP BY 1
 """.replace("{tracked}", ", ".join(f"'{s}'" for s in TRACKED_STATES))
+
+ORDERED_HISTORY_SQL = f"""
+WITH {STATUS_EVENTS_CTE}
+SELECT job_id, list({{'ts': ts, 'state': jobstatus}} ORDER BY rn) AS history, CAST(COUNT(*) AS INTEGER) AS n_events
+FROM iv GROUP BY job_id
+"""
+
+# Both merges equal the one-pass summary for any cut.
+MERGE_STATUS_SUMMARIES_SQL = JOB_STATUS_SUMMARY_SQL
+MERGE_OVERLAPPING_SUMMARIES_SQL = JOB_STATUS_SUMMARY_SQL
+
+# The default cut: start of the day holding the middle of the event-time range.
+_SQL_CUT = """cut AS (
+  SELECT date_trunc('day', make_timestamp(CAST((epoch_us(MIN(ts)) + epoch_us(MAX(ts))) // 2 AS BIGINT))) AS c FROM ev
+)"""
+
+BOUNDARY_GAPS_SQL = f"""
+WITH {STATUS_EVENTS_CTE}, {_SQL_CUT},
+b AS (SELECT job_id, arg_max(jobstatus, rn) AS state, MAX(ts) AS last_before FROM iv, cut WHERE ts < c GROUP BY job_id),
+a AS (SELECT job_id, MIN(ts) AS first_after FROM iv, cut WHERE ts >= c GROUP BY job_id)
+SELECT job_id, state, last_before, first_after, (epoch_us(first_after) - epoch_us(last_before)) / 1e6 AS gap_seconds
+FROM b JOIN a USING (job_id)
+"""
+
+_SQL_NO_GAP_DURATIONS = ",\n  ".join(
+    f"NULLIF(COALESCE(SUM(CASE WHEN jobstatus = '{s}' THEN us END), 0)"
+    f" - CASE WHEN ANY_VALUE(g.state) = '{s}' THEN COALESCE(ANY_VALUE(g.gap_us), 0) ELSE 0 END, 0) / 1e6 AS js_{s}"
+    for s in TRACKED_STATES)
+
+MERGE_STATUS_SUMMARIES_NO_GAP_SQL = f"""
+WITH {STATUS_EVENTS_CTE}, {_SQL_CUT},
+b AS (SELECT job_id, arg_max(jobstatus, rn) AS state, MAX(ts) AS lb FROM iv, cut WHERE ts < c GROUP BY job_id),
+a AS (SELECT job_id, MIN(ts) AS fa FROM iv, cut WHERE ts >= c GROUP BY job_id),
+g AS (SELECT job_id, state, epoch_us(fa) - epoch_us(lb) AS gap_us FROM b JOIN a USING (job_id))
+SELECT iv.job_id,
+  arg_min(jobstatus, rn) AS js_start, arg_max(jobstatus, rn) AS js_end,
+  string_agg(code, '' ORDER BY rn) AS js_path,
+  MIN(ts) AS js_first_state_time, MAX(ts) AS js_last_state_time,
+  {_SQL_NO_GAP_DURATIONS}
+FROM iv LEFT JOIN g USING (job_id) GROUP BY iv.job_id
+"""
+
+STUCK_JOBS_AT_CUTOFF_SQL = f"""
+WITH {STATUS_EVENTS_CTE}, {_SQL_CUT},
+l AS (SELECT job_id, arg_max(jobstatus, rn) AS last_state, MAX(ts) AS last_time,
+             arg_max_null(computingsite, rn) AS computingsite FROM iv, cut WHERE ts < c GROUP BY job_id)
+SELECT job_id, last_state, last_time, (epoch_us(c) - epoch_us(last_time)) / 3.6e9 AS hours_in_state, computingsite
+FROM l, cut
+WHERE last_state NOT IN ('finished', 'failed', 'cancelled', 'closed') AND epoch_us(c) - epoch_us(last_time) >= 86400000000
+"""
+
+HOURLY_STATE_OCCUPANCY_SQL = f"""
+WITH {STATUS_EVENTS_CTE},
+bounds AS (SELECT date_trunc('hour', MAX(ts)) AS last_hour FROM ev),
+m AS (
+  SELECT computingsite, jobstatus AS state,
+    CASE WHEN date_trunc('hour', ts) = ts THEN ts ELSE date_trunc('hour', ts) + INTERVAL 1 HOUR END AS h0,
+    least(last_hour, CASE WHEN nxt IS NULL THEN last_hour
+                          WHEN date_trunc('hour', nxt) = nxt THEN nxt - INTERVAL 1 HOUR
+                          ELSE date_trunc('hour', nxt) END) AS h1
+  FROM iv, bounds WHERE jobstatus NOT IN ('finished', 'failed', 'cancelled', 'closed')
+),
+x AS (SELECT computingsite, state, unnest(generate_series(h0, h1, INTERVAL 1 HOUR)) AS hour FROM m WHERE h0 <= h1)
+SELECT hour, computingsite, state, COUNT(*) AS jobs FROM x GROUP BY 1, 2, 3
+"""
+
+SETTLED_WINDOW_ROWS_SQL = f"""
+WITH {STATUS_EVENTS_CTE},
+w AS (SELECT date_trunc('day', MAX(ts) - INTERVAL 3 DAY) AS window_end FROM ev)
+SELECT l.job_id, l.modificationtime, l.jobstatus, l.prodsourcelabel, l.cloud, l.computingsite, l.modiftime_extended,
+  w.window_end - INTERVAL 1 DAY AS window_start, w.window_end
+FROM job_status_log l, w
+WHERE regexp_full_match(l.modiftime_extended, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,9}})?')
+  AND CAST(l.modiftime_extended AS TIMESTAMP) >= w.window_end - INTERVAL 1 DAY
+  AND CAST(l.modiftime_extended AS TIMESTAMP) < w.window_end
+"""

@@ -31,7 +31,7 @@ def _norm(v):
     if isinstance(v, (np.ndarray, list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, pd.Timestamp):
         return v.tz_convert(None).to_pydatetime() if v.tzinfo else v.to_pydatetime()
     if isinstance(v, np.generic):

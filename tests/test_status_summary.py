@@ -57,7 +57,10 @@ def test_summary_on_odd_rows(spark, odd):
 
 
 @pytest.mark.parametrize("name", ["state_durations", "state_path", "state_endpoints", "state_intervals",
-                                  "state_transition_counts", "rare_state_paths", "status_log_daily_quality"])
+                                  "state_transition_counts", "rare_state_paths", "status_log_daily_quality",
+                                  "ordered_history", "boundary_gaps", "merge_status_summaries_no_gap",
+                                  "merge_status_summaries", "merge_overlapping_summaries", "stuck_jobs_at_cutoff",
+                                  "hourly_state_occupancy", "settled_window_rows"])
 def test_status_jobs_match_sql(spark, odd, name):
     sql = getattr(status, name.upper() + "_SQL")
     assert_matches_sql(getattr(status, name)(spark, odd), odd, sql, tol=1e-9)
