@@ -383,3 +383,110 @@ def retry_children(spark: SparkSession, data_dir: str) -> DataFrame:
     parents = not_finished(current_jobs(jobs)).select("job_id")
     lists = child_ids(only_retries(load(spark, data_dir, "job_retry_links"))).withColumnRenamed("old_job_id", "job_id")
     return lists.join(parents, "job_id", "left_semi").withColumn("n_children", F.size("child_ids"))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) used by the tests to check the jobs above on the same tables.
+
+_TIME_RE = r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?"
+
+
+def _ts(c: str) -> str:
+    return f"(CASE WHEN regexp_full_match({c}, '{_TIME_RE}') THEN CAST({c} AS TIMESTAMP) END)"
+
+
+# Archive rows: one per (ind, job_id), ind the date of statechangetime, latest version wins;
+# "latest" is each job's greatest-ind row.
+_SQL_ARCHIVE = f"""
+arch AS (
+  SELECT * FROM (
+    SELECT *, strftime({_ts('statechangetime')}, '%Y-%m-%d') AS ind,
+      ROW_NUMBER() OVER (PARTITION BY job_id, strftime({_ts('statechangetime')}, '%Y-%m-%d')
+                         ORDER BY {_ts('statechangetime')} DESC, {_ts('modificationtime')} DESC) AS rn
+    FROM archived_jobs WHERE {_ts('statechangetime')} IS NOT NULL) WHERE rn = 1
+),
+latest AS (
+  SELECT * EXCLUDE (rk) FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY job_id ORDER BY ind DESC) AS rk FROM arch)
+  WHERE rk = 1
+)"""
+
+CROSS_PARTITION_JOB_COPIES_SQL = f"""
+WITH {_SQL_ARCHIVE}
+SELECT job_id, list(ind ORDER BY ind) AS inds, MAX(ind) AS current_ind, list(jobstatus ORDER BY ind) AS statuses
+FROM arch GROUP BY job_id HAVING COUNT(*) >= 2
+"""
+
+BACKFILL_RETRIES_RANGE_SQL = f"""
+WITH {_SQL_ARCHIVE}
+SELECT l.ind, l.job_id, list(r.new_job_id ORDER BY r.new_job_id) AS child_ids
+FROM latest l JOIN job_retry_links r ON r.old_job_id = l.job_id
+WHERE r.relation_type = 'retry' AND l.jobstatus IS DISTINCT FROM 'finished'
+GROUP BY l.ind, l.job_id
+"""
+
+ENRICH_RETRIES_DAILY_SQL = f"""
+WITH {_SQL_ARCHIVE},
+r AS (SELECT *, CAST(ins_utc_tstamp AS DATE) AS d FROM job_retry_links WHERE relation_type = 'retry'),
+last_day AS (SELECT old_job_id, MAX(d) AS d FROM r GROUP BY old_job_id)
+SELECT l.ind, l.job_id, list(r.new_job_id ORDER BY r.new_job_id) AS child_ids
+FROM latest l JOIN last_day ld ON ld.old_job_id = l.job_id
+JOIN r ON r.old_job_id = ld.old_job_id AND r.d = ld.d
+WHERE l.jobstatus IS DISTINCT FROM 'finished'
+GROUP BY l.ind, l.job_id
+"""
+
+STREAM_RETRY_CHILDREN_SQL = f"""
+WITH {_SQL_ARCHIVE}
+SELECT l.ind, l.job_id, list(DISTINCT r.new_job_id ORDER BY r.new_job_id) AS child_ids
+FROM latest l JOIN job_retry_links r ON r.old_job_id = l.job_id
+WHERE r.relation_type = 'retry' AND l.jobstatus IS DISTINCT FROM 'finished'
+GROUP BY l.ind, l.job_id
+"""
+
+RETRY_CHILDREN_SQL = f"""
+WITH cur AS (
+  SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY job_id ORDER BY {_ts('statechangetime')} DESC NULLS LAST,
+                                              {_ts('modificationtime')} DESC NULLS LAST) AS rn FROM archived_jobs)
+  WHERE rn = 1)
+SELECT old_job_id AS job_id, list(new_job_id ORDER BY new_job_id) AS child_ids, CAST(COUNT(*) AS INTEGER) AS n_children
+FROM job_retry_links WHERE relation_type = 'retry'
+  AND old_job_id IN (SELECT job_id FROM cur WHERE jobstatus IS DISTINCT FROM 'finished')
+GROUP BY old_job_id
+"""
+
+UNMATCHED_RETRY_PARENTS_SQL = """
+SELECT old_job_id, COUNT(*) AS n_links, list(new_job_id ORDER BY new_job_id) AS child_ids
+FROM job_retry_links WHERE relation_type = 'retry' AND old_job_id NOT IN (SELECT job_id FROM archived_jobs)
+GROUP BY old_job_id
+"""
+
+UNMATCHED_STATUS_JOBS_SQL = f"""
+SELECT job_id, COUNT(*) AS n_events, MIN({_ts('modiftime_extended')}) AS first_event_time,
+  MAX({_ts('modiftime_extended')}) AS last_event_time
+FROM job_status_log WHERE job_id NOT IN (SELECT job_id FROM archived_jobs) GROUP BY job_id
+"""
+
+STATUS_BATCH_STATS_SQL = f"""
+WITH e AS (SELECT job_id, CAST({_ts('modiftime_extended')} AS DATE) AS day FROM job_status_log
+           WHERE {_ts('modiftime_extended')} IS NOT NULL AND job_id IS NOT NULL)
+SELECT day, COUNT(*) AS rows_read, COUNT(DISTINCT job_id) AS jobs_read,
+  COUNT(DISTINCT job_id) FILTER (WHERE job_id IN (SELECT job_id FROM archived_jobs)) AS jobs_matched,
+  COUNT(DISTINCT job_id) - COUNT(DISTINCT job_id) FILTER (WHERE job_id IN (SELECT job_id FROM archived_jobs)) AS jobs_unmatched,
+  MIN(job_id) AS min_job_id, MAX(job_id) AS max_job_id
+FROM e GROUP BY day
+"""
+
+
+def _summary_on_latest_sql() -> str:
+    from gridledger.plans.status import JOB_STATUS_SUMMARY_SQL
+    summary = JOB_STATUS_SUMMARY_SQL.strip()
+    return f"""
+WITH {_SQL_ARCHIVE[1:]},
+s AS ({summary})
+SELECT l.ind, s.* FROM s JOIN latest l USING (job_id)
+"""
+
+
+ENRICH_STATUS_DAILY_SQL = _summary_on_latest_sql()
+BACKFILL_STATUS_RANGE_SQL = ENRICH_STATUS_DAILY_SQL
+STREAM_STATUS_SUMMARIES_SQL = ENRICH_STATUS_DAILY_SQL

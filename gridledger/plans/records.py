@@ -134,3 +134,70 @@ def split_valid_jobs(jobs: DataFrame, quarantine_path: str) -> DataFrame:
     checked = job_row_problem(jobs)
     checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
     return checked.where(F.col("reason").isNull()).drop("reason")
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) used by the tests to check the jobs above on the same tables.
+
+_TIME_RE = r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?"
+
+
+def _ts(c: str) -> str:
+    return f"(CASE WHEN regexp_full_match({c}, '{_TIME_RE}') THEN CAST({c} AS TIMESTAMP) END)"
+
+
+def _secs(c: str) -> str:
+    return f"CAST(floor(epoch({_ts(c)})) AS BIGINT)"
+
+
+_ANY_NULL = (f"({_secs('creationtime')} IS NULL OR {_secs('starttime')} IS NULL OR {_secs('endtime')} IS NULL "
+             f"OR cpuconsumptiontime IS NULL)")
+
+JOB_DURATIONS_SQL = f"""
+SELECT job_id,
+  CASE WHEN {_ANY_NULL} THEN 0 ELSE CAST({_secs('endtime')} - {_secs('starttime')} AS INTEGER) END AS wall_time,
+  CASE WHEN {_ANY_NULL} THEN 0.0 WHEN {_secs('endtime')} - {_secs('starttime')} > 0
+       THEN cpuconsumptiontime / ({_secs('endtime')} - {_secs('starttime')}) ELSE 0.0 END AS cpu_eff,
+  CASE WHEN {_ANY_NULL} THEN 0 ELSE CAST({_secs('starttime')} - {_secs('creationtime')} AS INTEGER) END AS queue_time
+FROM archived_jobs
+"""
+
+JOB_DURATIONS_FROM_MILLIS_SQL = JOB_DURATIONS_SQL
+
+TEXT_AS_EPOCH_MILLIS_SQL = f"""
+SELECT job_id, starttime, COALESCE({_secs('starttime')} * 1000, 0) AS starttime_ms FROM archived_jobs
+"""
+
+EPOCH_MILLIS_AS_TEXT_SQL = """
+SELECT task_id, starttime,
+  COALESCE(strftime(make_timestamp(starttime * 1000), '%Y-%m-%dT%H:%M:%S'), '0') AS starttime_iso
+FROM task_snapshots
+"""
+
+OUTPUT_FORMAT_LISTS_SQL = """
+SELECT task_id, string_split(output_formats, '.') AS output_formats,
+  CAST(len(string_split(output_formats, '.')) AS INTEGER) AS n_formats
+FROM task_output_formats WHERE output_formats IS NOT NULL
+"""
+
+LATEST_JOB_VERSIONS_SQL = f"""
+WITH j AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY job_id ORDER BY {_ts('statechangetime')} DESC NULLS LAST,
+                                        {_ts('modificationtime')} DESC NULLS LAST) AS rn FROM archived_jobs)
+SELECT job_id, arg_min_null(jobstatus, rn) AS jobstatus, {_ts('arg_min(statechangetime, rn)')} AS statechangetime,
+  {_ts('arg_min(modificationtime, rn)')} AS modificationtime, COUNT(*) AS n_rows,
+  COUNT(DISTINCT COALESCE(modificationtime, '<null>')) AS n_versions
+FROM j GROUP BY job_id
+"""
+
+TASK_RECORDS_SQL = """
+SELECT task_id, {times}, strftime(make_timestamp(creationdate * 1000), '%Y') AS indexName FROM task_snapshots
+""".replace("{times}", ", ".join(f"make_timestamp({c} * 1000) AS {c}" for c in TASK_MILLIS_COLUMNS))
+
+PILOT_TIMING_SQL = r"""
+WITH p AS (SELECT job_id, pilottiming, string_split(pilottiming, '|') AS parts FROM archived_jobs)
+SELECT job_id, pilottiming, {cols} FROM p
+""".replace("{cols}", ", ".join(
+    (f"CASE WHEN pilottiming IS NULL THEN 0 " + (f"WHEN len(parts) = 4 THEN 0 " if i == 5 else "")
+     + f"WHEN regexp_full_match(parts[{i}], '\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)\\s*') "
+     f"THEN TRY_CAST(trunc(CAST(trim(parts[{i}]) AS DOUBLE)) AS INTEGER) END AS {name}")
+    for i, name in enumerate(["timeGetJob", "timeStageIn", "timeExe", "timeStageOut", "timeSetup"], start=1)))
