@@ -148,11 +148,14 @@ def enrich_status_day(spark: SparkSession, status_log: DataFrame, archive: str,
     redo = "o_js_start IS NOT NULL AND NOT (o_js_last_state_time < n_js_first_state_time)"
     patches = pairs.where(f"NOT ({redo})").selectExpr("ind", "job_id", *merged_summary_exprs(credit_gap))
     redo_ids = pairs.where(redo).select("ind", "job_id")
+    staged = True
     if redo_ids.limit(1).count():
+        staged = False
         history = lc.slice_events(lc.status_events(status_log), end=ts_lit(d1))
         redone = lc.status_summary(jobs_in_batch(history, redo_ids.select("job_id")))
         patches = patches.unionByName(redone.join(redo_ids, "job_id").select("ind", "job_id", *SUMMARY_COLUMNS))
-    done = patch(spark, archive, patches, "job_id", SUMMARY_COLUMNS, job_archive_schema(spark), write_nulls=True)
+    done = patch(spark, archive, patches, "job_id", SUMMARY_COLUMNS, job_archive_schema(spark), write_nulls=True,
+                 already_staged=staged)
     stats = {**read, "keys_matched": done["rows"], "keys_unmatched": read["keys_read"] - done["rows"],
              "partitions": done["partitions"]}
     log.info("status enrichment %s: %s", d0.date(), stats)

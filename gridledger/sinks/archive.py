@@ -105,14 +105,17 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, key: str | list[str
 
 
 def patch(spark: SparkSession, path: str, patches: DataFrame, key: str, fields: list[str], schema: StructType,
-          write_nulls: bool = False) -> dict:
+          write_nulls: bool = False, already_staged: bool = False) -> dict:
     """Set ``fields`` on existing rows matched by ``(ind, key)``; nothing is inserted.
 
     By default a null in the patch keeps the stored value (a sparse update). With
     ``write_nulls`` every listed field is replaced, which clears stale values when a
-    summary is recomputed. Returns the patches applied and partitions touched.
+    summary is recomputed. ``already_staged`` skips staging for patches that are read from
+    a staged copy already. Returns the patches applied and partitions touched.
     """
-    staged = stage(spark, patches.select("ind", key, *fields), "patch")
+    staged = patches.select("ind", key, *fields)
+    if not already_staged:
+        staged = stage(spark, staged, "patch")
     parts = touched_partitions(staged)
     if not parts:
         return {"rows": 0, "partitions": parts}

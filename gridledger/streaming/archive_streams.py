@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType
 
 from gridledger.functions.times import parse_text_time
 from gridledger.operators import lifecycle as lc
-from gridledger.operators.enrich import jobs_in_batch, locate_targets, unmatched_keys
+from gridledger.operators.enrich import jobs_in_batch, key_range, locate_targets, slice_stats, unmatched_keys
 from gridledger.plans import job_archive as ja
 from gridledger.plans import task_archive as ta
 from gridledger.schemas import SUMMARY_COLUMNS, schema_of
@@ -97,9 +97,13 @@ def status_stream_handler(archive: str, event_store: str):
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy("batch_id").parquet(event_store))
         touched = lc.status_events(batch).select("job_id").distinct()
-        stored = read_archive(spark, archive, ja.job_archive_schema(spark)).select("ind", "job_id")
+        bounds = slice_stats(touched, "job_id")
+        stored = key_range(read_archive(spark, archive, ja.job_archive_schema(spark)).select("ind", "job_id"),
+                           "job_id", bounds)
         targets = locate_targets(touched, stored)
-        events = lc.status_events(spark.read.schema(event_store_schema()).parquet(event_store).drop("batch_id"))
+        # Stored events are sorted by job within each batch's files, so the key range skips row groups.
+        events = lc.status_events(key_range(spark.read.schema(event_store_schema()).parquet(event_store),
+                                            "job_id", bounds).drop("batch_id"))
         summaries = lc.status_summary(jobs_in_batch(events, targets.select("job_id")))
         unknown = unmatched_keys(touched, stored, "job_id").count()
         done = patch(spark, archive, summaries.join(targets, "job_id"), "job_id", SUMMARY_COLUMNS,
