@@ -20,7 +20,7 @@ def not_finished(jobs: DataFrame) -> DataFrame:
 
 
 def key_bounds(batch: DataFrame, key: str) -> tuple:
-    """Minimum and maximum key of a batch; only these two values reach the driver."""
+    """Minimum and maximum key of a batch; only these two values reach the Spark driver."""
     row = batch.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
     return row["lo"], row["hi"]
 

@@ -43,7 +43,7 @@ def align(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def touched_partitions(batch: DataFrame) -> list[str]:
-    """The distinct ``ind`` values of a batch: partition names are all that reach the driver."""
+    """The distinct ``ind`` values of a batch: partition names are all that reach the Spark driver."""
     return sorted(r[0] for r in batch.select("ind").distinct().collect() if r[0] is not None)
 
 
