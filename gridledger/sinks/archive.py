@@ -47,6 +47,12 @@ def touched_partitions(batch: DataFrame) -> list[str]:
     return sorted(r[0] for r in batch.select("ind").distinct().collect() if r[0] is not None)
 
 
+def partition_counts(batch: DataFrame) -> tuple[list[str], int]:
+    """Touched partitions and the batch's row count, from one small aggregation."""
+    counts = batch.groupBy("ind").count().collect()
+    return sorted(r[0] for r in counts if r[0] is not None), sum(r[1] for r in counts)
+
+
 def _keys(key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
@@ -88,7 +94,7 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, key: str | list[str
     which carries the stored values over. Returns the rows written and partitions touched.
     """
     staged = stage(spark, align(batch, schema), "batch")
-    parts = touched_partitions(staged)
+    parts, rows = partition_counts(staged)
     if not parts:
         return {"rows": 0, "partitions": parts}
     stored = read_archive(spark, path, schema, parts)
@@ -101,7 +107,7 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, key: str | list[str
             *[F.coalesce(F.col(c), F.col(f"_old_{c}")).alias(c) if c in keep_fields else F.col(c)
               for c in merged.columns])
     _replace_partitions(spark, path, align(merged, schema), schema, key, "upsert")
-    return {"rows": staged.count(), "partitions": parts}
+    return {"rows": rows, "partitions": parts}
 
 
 def patch(spark: SparkSession, path: str, patches: DataFrame, key: str, fields: list[str], schema: StructType,
@@ -116,7 +122,7 @@ def patch(spark: SparkSession, path: str, patches: DataFrame, key: str, fields:
     staged = patches.select("ind", key, *fields)
     if not already_staged:
         staged = stage(spark, staged, "patch")
-    parts = touched_partitions(staged)
+    parts, rows = partition_counts(staged)
     if not parts:
         return {"rows": 0, "partitions": parts}
     stored = read_archive(spark, path, schema, parts)
@@ -132,7 +138,7 @@ def patch(spark: SparkSession, path: str, patches: DataFrame, key: str, fields:
         else:
             cols.append(f"`{c}`")
     _replace_partitions(spark, path, j.selectExpr(*cols), schema, key, "patch")
-    return {"rows": staged.count(), "partitions": parts}
+    return {"rows": rows, "partitions": parts}
 
 
 def bulk_actions(df: DataFrame, key: str, prefix: str, op: str = "update", fields: list[str] | None = None,
