@@ -46,3 +46,42 @@ WITH RECURSIVE e AS (
 )
 SELECT node AS job_id, root AS root_job_id, CAST(depth AS INTEGER) AS depth, chain FROM r WHERE depth > 0
 """
+
+
+def retry_chain_wall_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per original job that was retried: wall and core seconds spent over all its attempts.
+
+    Attempts are the root and every job under it in the retry chains; each contributes the
+    wall time of its current archived row (0 when absent), times its cores (null as 1).
+    """
+    from gridledger.functions.durations import duration_columns
+    chains = ln.retry_lineage(spark, load(spark, data_dir, "job_retry_links"))
+    attempts = chains.select("job_id", "root_job_id").unionByName(
+        chains.select(F.col("root_job_id").alias("job_id"), "root_job_id").distinct())
+    jobs = load(spark, data_dir, "archived_jobs").select(
+        "job_id", "statechangetime", "modificationtime", "corecount", "creationtime", "starttime", "endtime",
+        "cpuconsumptiontime")
+    cur = current_jobs(jobs).select("job_id", "corecount", *duration_columns())
+    j = attempts.join(cur, "job_id", "left")
+    wall = F.coalesce(F.col("wall_time"), F.lit(0)).cast("bigint")
+    return j.groupBy("root_job_id").agg(
+        F.count(F.lit(1)).cast("int").alias("attempts"), F.count("wall_time").cast("int").alias("archived_attempts"),
+        F.sum(wall).alias("total_wall_time"),
+        F.sum(wall * F.coalesce(F.col("corecount"), F.lit(1))).cast("bigint").alias("total_core_seconds"))
+
+
+def _retry_chain_wall_time_sql() -> str:
+    from gridledger.plans.reports import _SQL_CURRENT
+    lineage = RETRY_LINEAGE_SQL.strip().removeprefix("WITH RECURSIVE").rsplit("SELECT node AS job_id", 1)[0].rstrip()
+    return f"""
+WITH RECURSIVE {lineage.strip()}, {_SQL_CURRENT.strip()},
+att AS (SELECT node AS job_id, root AS root_job_id FROM r)
+SELECT a.root_job_id, CAST(COUNT(*) AS INTEGER) AS attempts, CAST(COUNT(c.job_id) AS INTEGER) AS archived_attempts,
+  SUM(COALESCE(c.wall_time, 0)) AS total_wall_time, SUM(COALESCE(c.wall_time, 0) * COALESCE(c.corecount, 1)) AS total_core_seconds
+FROM att a LEFT JOIN curd c USING (job_id)
+WHERE a.root_job_id IN (SELECT root FROM r WHERE depth > 0)
+GROUP BY a.root_job_id
+"""
+
+
+RETRY_CHAIN_WALL_TIME_SQL = _retry_chain_wall_time_sql()

@@ -46,3 +46,7 @@ def test_retry_chain_laws(spark, sf001):
         parent = r.chain[-2]
         if parent in by_id:
             assert by_id[parent].chain + [r.job_id] == r.chain
+
+
+def test_retry_chain_wall_time_matches_sql(spark, odd):
+    assert_matches_sql(pl.retry_chain_wall_time(spark, odd), odd, pl.RETRY_CHAIN_WALL_TIME_SQL)
