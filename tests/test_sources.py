@@ -35,3 +35,16 @@ def test_filters_reach_the_parquet_scan(spark, sf001):
     plan = extract_jobs(jobs, "2024-03-01", "2024-03-02").select("job_id")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(statechangetime), GreaterThanOrEqual(statechangetime" in plan
     assert "ReadSchema: struct<job_id:bigint,statechangetime:string>" in plan
+
+
+def test_archive_lookup_prunes_partitions_and_pushes_key_range(spark, sf0001, scratch):
+    from gridledger.operators.enrich import key_range
+    from gridledger.plans import job_archive as ja
+    from gridledger.sinks.archive import read_archive
+    archive = os.path.join(scratch, "a")
+    ja.backfill_jobs(spark, load(spark, sf0001, "archived_jobs"), archive, "2024-03-01", "2024-03-03")
+    stored = read_archive(spark, archive, ja.job_archive_schema(spark), ["2024-03-01"]).select("ind", "job_id", "js_start")
+    plan = key_range(stored, "job_id", {"min_key": 10, "max_key": 20})._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ind" in plan or "PartitionFilters: [ind" in plan
+    assert "GreaterThanOrEqual(job_id,10)" in plan and "LessThanOrEqual(job_id,20)" in plan
+    assert "ReadSchema: struct<job_id:bigint,js_start:string>" in plan
