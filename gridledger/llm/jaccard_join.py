@@ -1,7 +1,7 @@
 """Similarity join of texts on word shingles with a token-group matrix.
 
 Texts whose shingle sets are equal form one class and only its first member goes on. Similar
-classes are put into groups (same least shingle under a second hash). The matrix holds, for
+classes are put into groups (same least shingles under two hashes). The matrix holds, for
 every group, the union of its members' leading tokens; a text is compared with a group only
 if the matrix shows a shared leading token and the sizes allow the similarity, and inside an
 opened group only if the group's full token union covers enough of the text. Opened groups
@@ -18,18 +18,18 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.llm.components import least_reachable
 from gridledger.llm.shingles import mix, shingle_set
 from gridledger.llm.tables import cut, free_name, read, small
 
-# A shingle counts as common once this share of one batch of texts holds it. Common shingles come
-# last in the token order; the order only affects speed. At most COMMON_KEPT of them are told apart.
-COMMON_SHARE = 1 / 400
+# A shingle counts as common once this many texts of one batch hold it. Common shingles come last in
+# the token order; the order only affects speed. At most COMMON_KEPT of them are told apart.
+COMMON_TEXTS = 3
 COMMON_KEPT = 500_000
-BATCH_TEXTS = 4_000
+BATCH_SHINGLES = 6_000_000
 # Groups are split so that the members of one part hold about this many shingles.
 GROUP_SHINGLES = 2_000_000
 
@@ -38,22 +38,21 @@ def _common_shingles(rows: DataFrame, words: int) -> tuple[np.ndarray, np.ndarra
     """Hashes of common shingles (sorted) and how many texts hold each, over all texts."""
 
     def count(batches):
-        held, n = [], 0
+        held, size = [], 0
 
         def flush():
             tokens, seen = np.unique(np.concatenate(held), return_counts=True)
-            often = seen >= max(4, n * COMMON_SHARE)
+            often = seen >= COMMON_TEXTS
             return pa.RecordBatch.from_arrays([pa.array(tokens[often].view(np.int64)), pa.array(seen[often])],
                                               ["token", "n"])
 
-        size = 0
         for batch in batches:
             for text in batch.column(0):
                 held.append(shingle_set(text.as_py(), words))
-                n, size = n + 1, size + len(held[-1])
-                if n == BATCH_TEXTS or size > 4_000_000:
+                size += len(held[-1])
+                if size > BATCH_SHINGLES:
                     yield flush()
-                    held, n, size = [], 0, 0
+                    held, size = [], 0
         if held:
             yield flush()
 
@@ -82,7 +81,8 @@ def _signatures(rows: DataFrame, words: int, similarity: Fraction, common) -> Da
                 other = mix(s ^ np.uint64(0xA5A5A5A55A5A5A5A))
                 out["k1"].append(int(s.sum().view(np.int64)))
                 out["k2"].append(int(np.bitwise_xor.reduce(other).view(np.int64)))
-                out["g"].append(int(other.min().view(np.int64)))
+                # Two least shingles under two hashes: similar sets mostly agree on both, others hardly ever.
+                out["g"].append(int(mix(other.min() + mix(s).min()).view(np.int64)))
                 need = -(-similarity.numerator * n // similarity.denominator)
                 if len(tokens):
                     at = np.minimum(np.searchsorted(tokens, s), len(tokens) - 1)
@@ -97,6 +97,21 @@ def _signatures(rows: DataFrame, words: int, similarity: Fraction, common) -> Da
     return rows.mapInArrow(sign, "id long, n long, k1 long, k2 long, g long, lead array<long>")
 
 
+def _enough_shared(similarity: Fraction) -> Column:
+    """Whether a text shares enough leading tokens with a group to be similar to any member.
+
+    Of two texts, the one whose leading tokens end first has all their common ones among the
+    leading tokens of both. So their overlap is at most the ``shared`` leading tokens plus what
+    follows the leading tokens of the larger text, and it must reach the overlap that the
+    similarity asks of texts of these sizes. Over members of ``least`` to ``most`` tokens, the
+    demand is lowest at one of the ends.
+    """
+    num, den = similarity.numerator, similarity.denominator
+    ends = (f"greatest(least, floor(n * {num} / {den}))", f"least(most, ceil(n * {den} / {num}))")
+    demand = [f"{num * den} * (n + {m}) - {num * (num + den)} * greatest(n, {m})" for m in ends]
+    return F.expr(f"shared * {den * (num + den)} > least({demand[0]}, {demand[1]})")
+
+
 def solve_group(ids: np.ndarray, member: np.ndarray, sets: list[np.ndarray], similarity: Fraction
                 ) -> list[tuple[int, int]]:
     """Links that connect every pair of similar texts of one group, at most one per text.
@@ -177,16 +192,21 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
              .select("id", "n", "lead", "texts", F.xxhash64("g", "part").alias("grp")))
     parts = cut(parts)
     tokens = parts.select("id", "n", "grp", "texts", F.explode("lead").alias("token")).repartition("token")
-    matrix = tokens.groupBy("token", "grp", "texts").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    matrix = tokens.groupBy("token", "grp", "texts").agg(
+        F.min("n").alias("least"), F.max("n").alias("most"), F.count("*").alias("holders"))
     num, den = similarity.numerator, similarity.denominator
-    # Of two groups the smaller one's texts are the queries, so each pair of groups meets once.
-    asked = tokens.alias("q").join(matrix.alias("m"), F.expr(
-        "q.token = m.token and (q.texts < m.texts or q.texts = m.texts and q.grp < m.grp)"
+    # Of two groups the smaller one's texts are the queries, so each pair of groups meets once. A
+    # text also asks its own group, where a shared token is one that another member holds too.
+    met = tokens.alias("q").join(matrix.alias("m"), F.expr(
+        "q.token = m.token and if(q.grp = m.grp, m.holders > 1, q.texts < m.texts or q.texts = m.texts and q.grp < m.grp)"
         f" and {den} * q.n >= {num} * m.least and {den} * m.most >= {num} * q.n"))
-    asked = cut(asked.select("q.id", "m.grp").distinct())
-    opened = asked.select("grp").union(parts.where("texts > 1").select("grp")).distinct()
+    asked = cut(met.groupBy("q.id", "q.n", "m.grp").agg(
+        F.count("*").alias("shared"), F.min("m.least").alias("least"), F.max("m.most").alias("most"))
+        .where(_enough_shared(similarity)).select("id", "grp"))
+    opened = asked.select("grp").distinct()
     members = parts.select("id", "grp").join(small(opened), "grp", "left_semi")
     places = cut(members.withColumn("member", F.lit(True)).unionByName(asked.withColumn("member", F.lit(False)))
+                 .groupBy("id", "grp").agg(F.max("member").alias("member"))
                  .groupBy("id").agg(F.collect_list(F.struct("grp", "member")).alias("places")))
 
     def read_sets(batches):
