@@ -57,7 +57,9 @@ def pack(docs: DataFrame, length: Column, buckets: int = BUCKETS, token_budget:
     repeat and count one by one. Column names that are taken get a leading underscore.
     """
     n_tokens, bucket, batch = (free_name(docs, x) for x in ("n_tokens", "bucket_length", "batch"))
-    rows = docs.withColumn(n_tokens, F.greatest(F.coalesce(length, F.lit(0)), F.lit(0)).cast("long")).withColumn(
+    # Exploding one value keeps the optimizer from repeating the costly length in every expression that uses it.
+    measured = F.explode(F.array(F.greatest(F.coalesce(length, F.lit(0)), F.lit(0)).cast("long")))
+    rows = docs.withColumn(n_tokens, measured).withColumn(
         "_place", F.expr(f"pmod(xxhash64(`{id_col}`, 11), 9007199254740992) / 9007199254740992D"))
     step = F.pow(F.lit(2), F.greatest(F.floor(F.log2(F.greatest(n_tokens, F.lit(1)))) - 9, F.lit(0)))
     level = F.when(F.col(n_tokens) <= EXACT_LENGTHS, F.col(n_tokens)).otherwise(
