@@ -52,15 +52,19 @@ def job_archive_schema(spark: SparkSession) -> StructType:
     return _SCHEMA[0]
 
 
-def archive_rows(jobs: DataFrame) -> DataFrame:
+def archive_rows(jobs: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """Job records labelled with their partition, one per ``(ind, job_id)``.
 
     ``ind`` is the UTC date of the hourly window holding ``statechangetime``; per key the
-    row with the greatest ``(statechangetime, modificationtime)`` wins.
+    row with the greatest ``(statechangetime, modificationtime)`` wins. With ``fields``, only
+    those and the keys are read and returned.
     """
     recs = build_job_records(jobs).where(F.col("statechangetime").isNotNull())
     recs = recs.withColumn("ind", F.date_format(F.window("statechangetime", "1 hour").start, "yyyy-MM-dd"))
-    return latest_rows(recs, ["ind", "job_id"], JOB_ORDER)
+    if fields is None:
+        return latest_rows(recs, ["ind", "job_id"], JOB_ORDER)
+    narrow = recs.select("ind", *dict.fromkeys(["job_id", *JOB_ORDER, *fields]))
+    return latest_rows(narrow, ["ind", "job_id"], JOB_ORDER).select("ind", "job_id", *fields)
 
 
 def ingest_jobs(spark: SparkSession, jobs: DataFrame, archive: str, start, end, keep_enrichment: bool = False
@@ -204,8 +208,7 @@ def backfill_status_range(spark: SparkSession, data_dir: str, first_day=None, en
         first_day, end_day = day_range(lc.status_events(status_log), "event_time")
     if first_day is not None:
         backfill_status(spark, status_log, archive, first_day, end_day)
-    touched = lc.status_events(extract_status_log(status_log, as_datetime(first_day), as_datetime(end_day),
-                                                  closed="left")).select("job_id").distinct()
+    touched = lc.status_events(extract_status_log(status_log, first_day, end_day, closed="left")).select("job_id").distinct()
     return _summaries_of(spark, archive).join(touched, "job_id", "left_semi").select("ind", "job_id", *SUMMARY_COLUMNS)
 
 
@@ -328,7 +331,7 @@ def enriched_job_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_partition_job_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs held in two or more daily partitions, their partitions, statuses and current copy."""
     jobs = load(spark, data_dir, "archived_jobs")
-    rows = archive_rows(jobs).select("ind", "job_id", "jobstatus")
+    rows = archive_rows(jobs, ["jobstatus"])
     g = rows.groupBy("job_id").agg(F.array_sort(F.collect_list(F.struct("ind", "jobstatus"))).alias("c"))
     return (g.where(F.size("c") >= 2)
              .select("job_id", F.transform("c", lambda x: x["ind"]).alias("inds"),

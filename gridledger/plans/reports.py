@@ -235,7 +235,6 @@ def gshare_hourly_busy_cores(spark: SparkSession, data_dir: str) -> DataFrame:
     hour_end = F.col("hour") + F.expr("INTERVAL 1 HOUR")
     overlap_us = (F.unix_micros(F.least(F.col("e"), hour_end)) - F.unix_micros(F.greatest(F.col("s"), F.col("hour"))))
     return (hours.withColumn("busy", F.col("cores") * overlap_us / F.lit(3_600_000_000.0))
-                 .where(F.col("busy") > 0)
                  .groupBy("gshare", "hour")
                  .agg(F.sum("busy").alias("busy_cores"), F.count(F.lit(1)).alias("n_jobs"))
                  .where(F.col("busy_cores") > 0))
@@ -374,7 +373,7 @@ h AS (SELECT gshare, cores, s, e, unnest(generate_series(date_trunc('hour', s),
                                                          INTERVAL 1 HOUR)) AS hour
       FROM r WHERE s IS NOT NULL AND e IS NOT NULL AND e > s),
 o AS (SELECT gshare, hour, cores * (epoch_us(least(e, hour + INTERVAL 1 HOUR)) - epoch_us(greatest(s, hour))) / 3600000000.0 AS busy FROM h)
-SELECT gshare, hour, SUM(busy) AS busy_cores, COUNT(*) AS n_jobs FROM o WHERE busy > 0 GROUP BY 1, 2 HAVING SUM(busy) > 0
+SELECT gshare, hour, SUM(busy) AS busy_cores, COUNT(*) AS n_jobs FROM o GROUP BY 1, 2 HAVING SUM(busy) > 0
 """
 
 SITE_STATE_DWELL_SQL = f"""

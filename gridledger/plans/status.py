@@ -12,7 +12,7 @@ from gridledger.functions.times import parse_text_time
 from gridledger.operators import lifecycle as lc
 from gridledger.plans.params import midpoint_day, time_bounds
 from gridledger.schemas import FINAL_JOB_STATES, STATE_CODES, TRACKED_STATES
-from gridledger.sources.tables import load, ts_lit
+from gridledger.sources.tables import extract_status_log, load, ts_lit
 
 
 def events_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,10 +159,11 @@ def settled_window_rows(spark: SparkSession, data_dir: str, now=None, size: str
 
     ``now`` defaults to the latest event time in the log, as if the job ran right after it.
     """
-    from gridledger.plans.windows import settled_window
+    from gridledger.plans.windows import settled_bounds, settled_window
     log = load(spark, data_dir, "job_status_log")
     if now is None:
         now = time_bounds(lc.status_events(log), "event_time")[1]
+    log = extract_status_log(log, *settled_bounds(now, size, lag), closed="left")
     return settled_window(log, parse_text_time("modiftime_extended"), now, size=size, lag=lag)
 
 

@@ -12,11 +12,14 @@ from gridledger.sources.tables import as_datetime, ts_lit
 _SIZES = {"hour": timedelta(hours=1), "day": timedelta(days=1)}
 
 
-def settled_bounds(now, size: str = "day", lag: int = 3) -> tuple[datetime, datetime]:
+def settled_bounds(now, size: str = "day", lag: int = 3) -> tuple[datetime | None, datetime | None]:
     """``(start, end)`` of the newest ``size`` window ending ``lag`` sizes before ``now``.
 
-    The end is ``now - lag * size`` truncated down to the size unit (UTC hour or day).
+    The end is ``now - lag * size`` truncated down to the size unit (UTC hour or day). Without
+    a ``now``, as for an empty log, there is no window.
     """
+    if now is None:
+        return None, None
     step = _SIZES[size]
     t = as_datetime(now) - lag * step
     end = t.replace(minute=0, second=0, microsecond=0)

@@ -2,9 +2,9 @@
 
 An archive is a Parquet folder partitioned by ``ind`` (a day ``yyyy-MM-dd`` for jobs, a
 year ``yyyy`` for tasks) whose rows are unique per ``(ind, id)``. Updates read only the
-partitions they touch, merge in a DataFrame, write the merged rows to a staging folder
-and then replace exactly those partitions with dynamic partition overwrite; every other
-partition keeps its files. The merge itself is a pure DataFrame function, so a table
+partitions they touch, merge in a DataFrame and replace exactly those partitions with
+dynamic partition overwrite, which puts the new files in place once all are written; every
+other partition keeps its files. The merge itself is a pure DataFrame function, so a table
 format with ``MERGE`` could take over the write without changing results.
 
 The overwrite assumes one writer per archive and is not atomic across partitions.
@@ -28,7 +28,9 @@ def read_archive(spark: SparkSession, path: str, schema: StructType, partitions=
     """
     try:
         df = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     if partitions is not None:
         df = df.where(F.col("ind").isin(list(partitions)))
@@ -57,17 +59,12 @@ def _keys(key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def _replace_partitions(spark: SparkSession, path: str, merged: DataFrame, schema: StructType, key,
-                        label: str) -> None:
-    """Write merged rows to a staging folder, then swap them in for their partitions."""
-    stage = run_dir(spark, f"stage-{label}")
+def _replace_partitions(path: str, merged: DataFrame, key) -> None:
+    """Write merged rows over their partitions, which the merge itself may read."""
     # Rebalancing on ind lets adaptive execution split a hot partition into several files
     # and pack small ones together; sorting by key keeps row-group statistics selective.
     (merged.hint("rebalance", "ind").sortWithinPartitions("ind", *_keys(key))
-           .write.mode("overwrite").partitionBy("ind").parquet(stage))
-    staged = spark.read.schema(schema).parquet(stage)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("ind").parquet(path))
+           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ind").parquet(path))
 
 
 def stage(spark: SparkSession, df: DataFrame, label: str, partition: str | None = "ind") -> DataFrame:
@@ -106,7 +103,7 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, key: str | list[str
         merged = merged.join(old, ["ind", *_keys(key)], "left").select(
             *[F.coalesce(F.col(c), F.col(f"_old_{c}")).alias(c) if c in keep_fields else F.col(c)
               for c in merged.columns])
-    _replace_partitions(spark, path, align(merged, schema), schema, key, "upsert")
+    _replace_partitions(path, align(merged, schema), key)
     return {"rows": rows, "partitions": parts}
 
 
@@ -137,7 +134,7 @@ def patch(spark: SparkSession, path: str, patches: DataFrame, key: str, fields:
             cols.append(f"CAST({value} AS {f.dataType.simpleString()}) AS `{c}`")
         else:
             cols.append(f"`{c}`")
-    _replace_partitions(spark, path, j.selectExpr(*cols), schema, key, "patch")
+    _replace_partitions(path, j.selectExpr(*cols), key)
     return {"rows": rows, "partitions": parts}
 
 

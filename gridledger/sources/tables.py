@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gridledger.functions.times import parse_text_time
 from gridledger.schemas import schema_of
+from gridledger.session import prepare
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -22,7 +23,8 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """One raw table from Parquet with its declared schema."""
+    """One raw table from Parquet with its declared schema; sets the session to UTC, as the tables' times are."""
+    prepare(spark)
     return spark.read.schema(schema_of(table)).parquet(path)
 
 
@@ -40,7 +42,8 @@ def stream_source_path(path: str) -> str:
 
 def stream_table(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None
                  ) -> DataFrame:
-    """A raw table read as a stream of appended Parquet files, with its declared schema."""
+    """A raw table read as a stream of appended Parquet files, with its declared schema, in UTC."""
+    prepare(spark)
     reader = spark.readStream.schema(schema_of(table))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -66,7 +69,12 @@ def as_datetime(t) -> datetime:
 
 
 def ts_lit(t) -> Column:
-    """A timestamp literal read in the session zone (UTC), independent of the Python zone."""
+    """A timestamp literal read in the session zone (UTC), independent of the Python zone.
+
+    None, the bound of an empty table, becomes a null that no row compares with.
+    """
+    if t is None:
+        return F.lit(None).cast("timestamp")
     return F.lit(_text_bound(t)).cast("timestamp")
 
 
@@ -83,6 +91,8 @@ def _coarse_text_window(c: Column, start, end) -> Column:
     Text times sort like the instants they encode, with fractions sorting after the whole
     second, so ``[start second, end second + '~')`` covers every text inside the window.
     """
+    if start is None:
+        return F.lit(False)
     lo = as_datetime(start).strftime("%Y-%m-%d %H:%M:%S")
     cond = c >= F.lit(lo)
     if end is not None:
