@@ -111,3 +111,17 @@ def partitions_from_floor(all_years: DataFrame, floor_year: str | None, year: st
     """The partitions at or after the floor's, or all of them when there is no floor."""
     years = all_years.select(year).distinct()
     return years if floor_year is None else years.where(F.col(year) >= F.lit(floor_year))
+
+
+def from_floor_year(archive: DataFrame, batch: DataFrame, key: str = "task_id") -> DataFrame:
+    """Archive rows in the year partitions that a batch can touch, or all if it has no floor task.
+
+    The floor task is the archived one with the greatest id not above the batch's smallest.
+    Its year becomes a literal filter on ``ind``, so earlier partitions are never opened.
+    """
+    smallest, _ = key_bounds(batch, key)
+    if smallest is None:
+        return archive.limit(0)
+    below = archive.where((F.col(key) > 0) & (F.col(key) <= F.lit(smallest)))
+    floor = below.agg(F.min(F.struct((-F.col(key)).alias("nearest"), "ind")).alias("f")).select("f.ind").first()
+    return archive if floor["ind"] is None else archive.where(F.col("ind") >= F.lit(floor["ind"]))

@@ -140,7 +140,7 @@ def patch(spark: SparkSession, path: str, patches: DataFrame, key: str, fields:
 
 def bulk_actions(df: DataFrame, key: str, prefix: str, op: str = "update", fields: list[str] | None = None,
                  time_format: str = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS") -> DataFrame:
-    """Partial-update actions ``(op, index, id, doc)`` for a search index.
+    """Actions ``(op, index, id, doc)`` for a search index: ``update`` sets fields, ``index`` whole documents.
 
     ``doc`` is a JSON object of the non-null ``fields`` (absent ones left out), numbers as
     numbers and timestamps as ISO text in UTC.
@@ -154,7 +154,7 @@ def bulk_actions(df: DataFrame, key: str, prefix: str, op: str = "update", field
 
 
 def write_bulk_file(actions: DataFrame, path: str) -> None:
-    """Write actions as newline-delimited bulk text: an action line followed by its document."""
+    """Write actions as newline-delimited bulk text: an action line, then its document or its patch under ``doc``."""
     action_line = F.to_json(F.create_map(F.col("op"), F.struct(F.col("index").alias("_index"), F.col("id").alias("_id"))))
-    doc_line = F.concat(F.lit('{"doc":'), F.col("doc"), F.lit("}"))
+    doc_line = F.when(F.col("op") == "update", F.concat(F.lit('{"doc":'), F.col("doc"), F.lit("}"))).otherwise(F.col("doc"))
     actions.select(F.concat_ws("\n", action_line, doc_line).alias("value")).write.mode("overwrite").text(path)

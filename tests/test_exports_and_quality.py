@@ -3,7 +3,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from gridledger.plans import job_archive, records, status
+from gridledger.plans import exports, job_archive, records, status
 from gridledger.plans.records import job_row_problem
 from gridledger.schemas import SUMMARY_COLUMNS
 
@@ -54,3 +54,54 @@ def test_quarantine_job_writes_and_reads_back(spark, odd):
     out = records.quarantine_malformed_jobs(spark, odd)
     assert out.count() > 0 and set(r.reason for r in out.collect()) <= {"bad_time", "bad_status", "bad_timing",
                                                                           "bad_metrics"}
+
+
+def _bulk_lines(spark, folder):
+    return [json.loads(line) for r in spark.read.text(folder).collect() for line in r.value.splitlines()]
+
+
+def test_job_documents_hold_the_whole_record(spark, odd, scratch):
+    out = os.path.join(scratch, "jobs")
+    actions = exports.export_job_documents(spark, odd, prefix="jobs_", out=out).collect()
+    stored = {(f"jobs_{r.ind}", r.job_id): r for r in job_archive.backfill_jobs_range(spark, odd).collect()}
+    assert len(actions) == len(stored) > 0
+    for a in actions:
+        doc, row = json.loads(a.doc), stored[(a["index"], a.id)]
+        assert a.op == "index" and doc["wall_time"] == row.wall_time and doc.get("jobmetrics") == row.jobmetrics
+        assert doc["statechangetime"][:19] == row.statechangetime.strftime("%Y-%m-%dT%H:%M:%S")
+    lines = _bulk_lines(spark, out)
+    assert len(lines) == 2 * len(actions) and "index" in lines[0] and "doc" not in lines[1]
+
+
+def test_task_documents_keep_times_as_stored(spark, odd):
+    actions = exports.export_task_documents(spark, odd).collect()
+    assert actions and len({(a["index"], a.id) for a in actions}) == len(actions)
+    for a in actions:
+        doc = json.loads(a.doc)
+        assert a["index"] == "tasks_archive_" + doc["indexName"] and isinstance(doc["creationdate"], int)
+
+
+def test_retry_patches_equal_the_archived_lists(spark, odd, scratch):
+    out = os.path.join(scratch, "retries")
+    actions = exports.export_retry_patches(spark, odd, out=out).collect()
+    lists = {(f"jobs_archive_{r.ind}", r.job_id): r.child_ids for r in job_archive.backfill_retries_range(spark, odd).collect()}
+    assert {(a["index"], a.id): json.loads(a.doc)["child_ids"] for a in actions} == lists and lists
+    lines = _bulk_lines(spark, out)
+    assert list(lines[1]) == ["doc"]
+
+
+def test_format_patches_search_from_the_floor_year(spark):
+    from gridledger.operators.enrich import from_floor_year
+    # Made-up archive: task 70 is filed under an earlier year than its id suggests.
+    archive = spark.createDataFrame([("2016", 5), ("2017", 50), ("2018", 50), ("2018", 90), ("2015", 70)],
+                                    "ind string, task_id bigint")
+    def found(*ids):
+        batch = spark.createDataFrame([(i,) for i in ids], "task_id bigint")
+        return sorted((r.ind, r.task_id) for r in from_floor_year(archive, batch).collect())
+    assert found(60, 90) == [("2017", 50), ("2018", 50), ("2018", 90)]
+    assert len(found(3)) == 5 and found() == []
+
+
+def test_format_patches_split_the_text(spark, odd):
+    actions = exports.export_format_patches(spark, odd).collect()
+    assert actions and all(isinstance(json.loads(a.doc)["output_formats"], list) for a in actions)
