@@ -79,10 +79,10 @@ def match_retries(targets: DataFrame, links: DataFrame, key: str = "job_id") ->
 
 
 def match_formats(tasks: DataFrame, formats: DataFrame, key: str = "task_id") -> DataFrame:
-    """``(ind, task_id, output_formats)`` for archived tasks with a format row in the batch."""
+    """Archived tasks with a format row in the batch, with the row's list and its stamp, ``formats_tstamp``."""
     lists = formats.where(F.col("output_formats").isNotNull()).select(
-        key, format_list("output_formats").alias("output_formats"))
-    return tasks.select("ind", key).join(lists, key, "inner")
+        key, format_list("output_formats").alias("output_formats"), F.col("tstamp").alias("formats_tstamp"))
+    return tasks.join(lists, key, "inner")
 
 
 def batch_stats(batch: DataFrame, matched_keys: DataFrame, key: str) -> dict:

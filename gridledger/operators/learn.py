@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 
 def _encoders(categorical: list[str]):
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in categorical]
+    idx = StringIndexer(inputCols=categorical, outputCols=[f"{c}_idx" for c in categorical], handleInvalid="keep")
     ohe = OneHotEncoder(inputCols=[f"{c}_idx" for c in categorical], outputCols=[f"{c}_vec" for c in categorical],
                         handleInvalid="keep")
     return idx, ohe
@@ -50,7 +50,7 @@ def failure_model(train: DataFrame) -> Pipeline:
     features = VectorAssembler(inputCols=[f"{c}_vec" for c in FAILURE_CATEGORICAL] + [f"log_{c}" for c in FAILURE_NUMERIC],
                                outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*idx, ohe, features, lr]).fit(train)
+    return Pipeline(stages=[idx, ohe, features, lr]).fit(train)
 
 
 def failure_features(jobs: DataFrame) -> DataFrame:
@@ -75,16 +75,25 @@ def walltime_model(train: DataFrame):
     features = VectorAssembler(inputCols=[f"{c}_vec" for c in WALLTIME_CATEGORICAL] + WALLTIME_NUMERIC,
                                outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol="label", elasticNetParam=0.0, standardization=True)
-    pipeline = Pipeline(stages=[*idx, ohe, features, lr])
+    pipeline = Pipeline(stages=[idx, ohe, features, lr])
     grid = ParamGridBuilder().addGrid(lr.regParam, [0.01, 0.1, 1.0, 10.0]).build()
     search = TrainValidationSplit(estimator=pipeline, estimatorParamMaps=grid, trainRatio=0.75, seed=11,
                                   evaluator=RegressionEvaluator(labelCol="label", metricName="rmse"))
     return search.fit(train).bestModel
 
 
-def shrunk_group_mean(train: DataFrame, group: str, label: str, prior_weight: float = 20.0) -> tuple[DataFrame, float]:
-    """Per-group mean of ``label`` pulled toward the overall mean by ``prior_weight`` pseudo-rows."""
+def with_group_mean(data: DataFrame, group: str, label: str, prior_weight: float = 20.0) -> DataFrame:
+    """Adds ``<group>_mean``: the mean training label of a row's group, without the row itself.
+
+    A training row must not see its own label, or the model trusts the column more than new
+    rows justify. The mean is pulled toward the overall one by ``prior_weight`` pseudo-rows,
+    which is also what groups without other training rows get. ``split`` marks training rows.
+    """
+    train = data.where(F.col("split") == "train")
     overall = train.agg(F.avg(label)).first()[0] or 0.0
-    g = train.groupBy(group).agg(F.sum(label).alias("s"), F.count(F.lit(1)).alias("n"))
-    return g.select(group, ((F.col("s") + F.lit(prior_weight * overall)) / (F.col("n") + F.lit(prior_weight)))
-                    .alias(f"{group}_mean")), overall
+    sums = train.groupBy(group).agg(F.sum(label).alias("_s"), F.count(label).alias("_n"))
+    own = (F.col("split") == "train") & F.col(label).isNotNull()
+    total = F.coalesce("_s", F.lit(0.0)) - F.when(own, F.col(label)).otherwise(0.0)
+    count = F.coalesce("_n", F.lit(0)) - F.when(own, 1).otherwise(0)
+    mean = (total + F.lit(prior_weight * overall)) / (count + F.lit(prior_weight))
+    return data.join(sums, group, "left").withColumn(f"{group}_mean", mean).drop("_s", "_n")

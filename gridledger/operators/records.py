@@ -90,63 +90,3 @@ def task_records(tasks: DataFrame) -> DataFrame:
     timestamps and ``indexName``, the UTC year of creation."""
     cols = [millis_to_timestamp(c).alias(c) if c in TASK_MILLIS_COLUMNS else F.col(c) for c in tasks.columns]
     return tasks.select(*cols, creation_year("creationdate").alias("indexName"))
-
-
-# Table-level forms of the column functions: each adds or replaces columns of a DataFrame.
-
-def with_pilot_timing(jobs: DataFrame, c: str = "pilottiming") -> DataFrame:
-    from gridledger.functions.jobtext import pilot_timing_columns as cols
-    return jobs.select("*", *cols(c))
-
-
-def with_job_metrics(jobs: DataFrame, c: str = "jobmetrics") -> DataFrame:
-    from gridledger.functions.jobtext import METRICS_FIELDS, job_metrics_columns
-    return jobs.withColumns(dict(zip(METRICS_FIELDS, job_metrics_columns(c))))
-
-
-def with_durations(jobs: DataFrame) -> DataFrame:
-    return jobs.withColumns(dict(zip(DURATION_FIELDS, duration_columns())))
-
-
-def with_durations_from_millis(jobs: DataFrame, created="creationtime", start="starttime", end="endtime",
-                               cpu="cpuconsumptiontime") -> DataFrame:
-    from gridledger.functions.durations import duration_columns_from_millis
-    return jobs.withColumns(dict(zip(DURATION_FIELDS, duration_columns_from_millis(created, start, end, cpu))))
-
-
-def with_iso_times(df: DataFrame, cols=tuple(JOB_TIME_COLUMNS)) -> DataFrame:
-    from gridledger.functions.times import iso_text
-    return df.withColumns({c: iso_text(c) for c in cols})
-
-
-def with_second_times(df: DataFrame, cols) -> DataFrame:
-    from gridledger.functions.times import parse_text_time_seconds
-    return df.withColumns({c: parse_text_time_seconds(c) for c in cols})
-
-
-def with_event_times(df: DataFrame, cols) -> DataFrame:
-    return df.withColumns({c: parse_text_time(c) for c in cols})
-
-
-def with_millis_as_iso(df: DataFrame, c: str) -> DataFrame:
-    from gridledger.functions.times import millis_as_iso_seconds
-    return df.withColumn(c, millis_as_iso_seconds(c))
-
-
-def with_text_as_millis(df: DataFrame, c: str) -> DataFrame:
-    from gridledger.functions.times import text_as_millis_seconds
-    return df.withColumn(c, text_as_millis_seconds(c))
-
-
-def with_creation_year(tasks: DataFrame, c: str = "creationdate") -> DataFrame:
-    return tasks.withColumn("indexName", creation_year(c))
-
-
-def with_output_formats(formats: DataFrame, c: str = "output_formats") -> DataFrame:
-    from gridledger.functions.formats import format_list
-    return formats.withColumn(c, format_list(c))
-
-
-def with_state_code(log: DataFrame, c: str = "jobstatus") -> DataFrame:
-    from gridledger.functions.states import state_code
-    return log.withColumn("code", state_code(c))

@@ -145,25 +145,38 @@ def enrich_status_day(spark: SparkSession, status_log: DataFrame, archive: str,
         return {**read, "keys_matched": 0, "keys_unmatched": 0, "partitions": []}
     stored = key_range(_archive_columns(spark, archive, *SUMMARY_COLUMNS), "job_id", read)
     targets = locate_targets(day_events.select("job_id"), stored)
-    fresh = lc.status_summary(day_events)
+    done = merge_status(spark, archive, day_events, targets,
+                        lambda _: lc.slice_events(lc.status_events(status_log), end=ts_lit(d1)), credit_gap)
+    stats = {**read, "keys_matched": done["rows"], "keys_unmatched": read["keys_read"] - done["rows"],
+             "partitions": done["partitions"]}
+    log.info("status enrichment %s: %s", d0.date(), stats)
+    return stats
+
+
+def merge_status(spark: SparkSession, archive: str, events: DataFrame, targets: DataFrame, history,
+                 credit_gap: bool = True, trust_missing: bool = True) -> dict:
+    """Bring the stored summaries of ``targets`` up to date with a batch of their events.
+
+    Events after all that a job's summary covers are merged into it. Jobs with earlier or
+    repeated events are summarised again from ``history(jobs)``, a function that gives their
+    events so far. A job without a summary takes that of the batch, or, unless
+    ``trust_missing``, is summarised again too.
+    """
+    fresh = lc.status_summary(events)
     # One row per touched archived job with its stored (o_) and new (n_) summary side by side.
     pairs = stage(spark, targets.selectExpr("ind", "job_id", *[f"{c} AS o_{c}" for c in SUMMARY_COLUMNS]).join(
         fresh.selectExpr("job_id", *[f"{c} AS n_{c}" for c in SUMMARY_COLUMNS]), "job_id"), "status-pairs", None)
-    redo = "o_js_start IS NOT NULL AND NOT (o_js_last_state_time < n_js_first_state_time)"
+    in_order = "coalesce(o_js_last_state_time < n_js_first_state_time, false)"
+    redo = f"o_js_start IS NOT NULL AND NOT {in_order}" if trust_missing else f"NOT {in_order}"
     patches = pairs.where(f"NOT ({redo})").selectExpr("ind", "job_id", *merged_summary_exprs(credit_gap))
     redo_ids = pairs.where(redo).select("ind", "job_id")
     staged = True
     if redo_ids.limit(1).count():
         staged = False
-        history = lc.slice_events(lc.status_events(status_log), end=ts_lit(d1))
-        redone = lc.status_summary(jobs_in_batch(history, redo_ids.select("job_id")))
+        redone = lc.status_summary(jobs_in_batch(history(redo_ids), redo_ids.select("job_id")))
         patches = patches.unionByName(redone.join(redo_ids, "job_id").select("ind", "job_id", *SUMMARY_COLUMNS))
-    done = patch(spark, archive, patches, "job_id", SUMMARY_COLUMNS, job_archive_schema(spark), write_nulls=True,
+    return patch(spark, archive, patches, "job_id", SUMMARY_COLUMNS, job_archive_schema(spark), write_nulls=True,
                  already_staged=staged)
-    stats = {**read, "keys_matched": done["rows"], "keys_unmatched": read["keys_read"] - done["rows"],
-             "partitions": done["partitions"]}
-    log.info("status enrichment %s: %s", d0.date(), stats)
-    return stats
 
 
 def backfill_status(spark: SparkSession, status_log: DataFrame, archive: str, first_day, end_day) -> dict:

@@ -10,6 +10,7 @@ from gridledger.functions.times import parse_text_time
 from gridledger.operators import learn
 from gridledger.operators.current import current_jobs, latest_snapshots
 from gridledger.plans.params import midpoint_day
+from gridledger.sinks.archive import stage
 from gridledger.sources.tables import load
 
 
@@ -33,6 +34,7 @@ def job_failure_prediction(spark: SparkSession, data_dir: str, cut=None) -> Data
     cut = cut or midpoint_day(cur, "changed")
     data = learn.time_split(cur, "changed", cut).withColumn(
         "label", (F.col("jobstatus") == "failed").cast("double"))
+    data = stage(spark, data, "failures", None)
     train = data.where((F.col("split") == "train") & F.col("jobstatus").isin("finished", "failed"))
     model = learn.failure_model(train)
     scored = learn.score_failures(model, data)
@@ -44,8 +46,8 @@ def job_walltime_prediction(spark: SparkSession, data_dir: str, cut=None) -> Dat
     """Predicted wall time of finished jobs from task, site, transformation, cores and input size.
 
     Each job gets its task's type and memory from the latest task snapshot and the mean log
-    wall time of the task's training jobs, shrunk toward the overall mean for small tasks. Trains on jobs before ``cut`` (default: middle
-    day). Columns: job_id, task_id, wall_time, predicted_wall_time, split.
+    wall time of the task's other training jobs, shrunk toward the overall mean for small
+    tasks. Trains on jobs before ``cut`` (default: middle day). Columns: job_id, task_id, wall_time, predicted_wall_time, split.
     """
     cols = ["task_id", "jobstatus", "computingsite", "transformation", "corecount", "inputfilebytes",
             "ninputdatafiles", "creationtime", "starttime", "endtime", "cpuconsumptiontime"]
@@ -58,10 +60,9 @@ def job_walltime_prediction(spark: SparkSession, data_dir: str, cut=None) -> Dat
     cut = cut or midpoint_day(done, "changed")
     data = (learn.time_split(done, "changed", cut).withColumn("label", F.log1p("wall_time"))
                  .withColumn("log_inputfilebytes", F.log1p(F.greatest(F.col("inputfilebytes"), F.lit(0)))))
-    task_mean, overall = learn.shrunk_group_mean(data.where(F.col("split") == "train"), "task_id", "label")
-    data = data.join(task_mean, "task_id", "left").withColumn(
-        "task_id_mean", F.coalesce("task_id_mean", F.lit(overall)))
-    data = learn._filled(data, learn.WALLTIME_CATEGORICAL, learn.WALLTIME_NUMERIC)
+    data = learn.with_group_mean(data, "task_id", "label")
+    # Written once: choosing the penalty fits the model several times over these rows.
+    data = stage(spark, learn._filled(data, learn.WALLTIME_CATEGORICAL, learn.WALLTIME_NUMERIC), "walltime", None)
     model = learn.walltime_model(data.where(F.col("split") == "train"))
     scored = model.transform(data)
     return scored.select("job_id", "task_id", "wall_time",

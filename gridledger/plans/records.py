@@ -14,6 +14,7 @@ from gridledger.functions.times import (millis_as_iso_seconds, parse_text_time,
 from gridledger.operators.records import job_records as build_job_records
 from gridledger.operators.records import task_records as build_task_records
 from gridledger.schemas import FINAL_JOB_STATES, TASK_MILLIS_COLUMNS
+from gridledger.session import run_dir
 from gridledger.sources.tables import load
 
 JOB_RECORD_SUMMARY = ["job_id", "creationtime", "modificationtime", "starttime", "endtime", "statechangetime",
@@ -114,25 +115,25 @@ def job_row_problem(df: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason)
 
 
-def quarantine_malformed_jobs(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+def quarantine_malformed_jobs(spark: SparkSession, data_dir: str, quarantine: str | None = None,
+                              clean: str | None = None) -> DataFrame:
     """Job rows that fail validation, with the first failing reason.
 
-    The failing rows are written with their reason to a quarantine table (default: a new
-    folder under the shared folder) and read back; :func:`split_valid_jobs` also returns
-    the clean rows for the next step.
+    The failing rows are written with their reason to the table ``quarantine`` and read
+    back. The others are written to ``clean`` in the form of the extract, as input for the
+    next step. Both are new folders, by default under the shared folder.
     """
-    from gridledger.session import run_dir
     path = quarantine or run_dir(spark, "quarantine")
-    split_valid_jobs(load(spark, data_dir, "archived_jobs"), path)
+    split_valid_jobs(load(spark, data_dir, "archived_jobs"), path).write.parquet(clean or run_dir(spark, "clean-jobs"))
     stored = spark.read.schema(job_row_problem(load(spark, data_dir, "archived_jobs")).schema).parquet(path)
     return stored.select("job_id", "modificationtime", "reason")
 
 
 def split_valid_jobs(jobs: DataFrame, quarantine_path: str) -> DataFrame:
-    """Write rows failing validation with their reason to ``quarantine_path`` (replacing it)
+    """Write rows failing validation with their reason to the new table ``quarantine_path``
     and return the clean rows."""
     checked = job_row_problem(jobs)
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    checked.where(F.col("reason").isNotNull()).write.parquet(quarantine_path)
     return checked.where(F.col("reason").isNull()).drop("reason")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridledger.functions.states import state_code
@@ -89,8 +89,9 @@ def hourly_state_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """At each UTC hour of the log's range: jobs per computing site in each non-final state.
 
     An event holds its state for the hours in ``[event_time, next_time)``; a job's last
-    event holds it until the end of the range. Each event is expanded to the hour marks it
-    covers and the marks are counted with a partially aggregated group-by.
+    event holds it until the end of the range. Each event adds a job at its first hour mark
+    and takes it away after its last one; a running total of these changes gives the counts,
+    so the work does not grow with the time that jobs stay in a state.
     """
     events = events_of(spark, data_dir)
     lo, hi = time_bounds(events, "event_time")
@@ -105,11 +106,18 @@ def hourly_state_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     last_mark = F.when(F.col("next_time").isNull(), last_hour).otherwise(
         F.when(nxt_floor == F.col("next_time"), nxt_floor - F.expr("INTERVAL 1 HOUR")).otherwise(nxt_floor))
     last_mark = F.least(last_mark, last_hour)
-    marks = (iv.select("job_id", "jobstatus", "computingsite", first_mark.alias("h0"), last_mark.alias("h1"))
-               .where(F.col("h0") <= F.col("h1"))
-               .select(F.explode(F.sequence("h0", "h1", F.expr("INTERVAL 1 HOUR"))).alias("hour"),
-                       "computingsite", F.col("jobstatus").alias("state")))
-    return marks.groupBy("hour", "computingsite", "state").agg(F.count(F.lit(1)).alias("jobs"))
+    hour = F.expr("INTERVAL 1 HOUR")
+    spans = (iv.select("computingsite", F.col("jobstatus").alias("state"), first_mark.alias("h0"), last_mark.alias("h1"))
+               .where(F.col("h0") <= F.col("h1")))
+    ends = F.array(F.struct(F.col("h0").alias("hour"), F.lit(1).alias("change")),
+                   F.struct((F.col("h1") + hour).alias("hour"), F.lit(-1).alias("change")))
+    changes = (spans.select("computingsite", "state", F.inline(ends)).groupBy("computingsite", "state", "hour")
+                    .agg(F.sum("change").alias("change")))
+    w = Window.partitionBy("computingsite", "state").orderBy("hour")
+    levels = changes.select("computingsite", "state", "hour", F.sum("change").over(w).alias("jobs"),
+                            F.lead("hour").over(w).alias("until")).where(F.col("jobs") > 0)
+    return levels.select(F.explode(F.sequence("hour", F.col("until") - hour, hour)).alias("hour"), "computingsite",
+                         "state", "jobs")
 
 
 def rare_state_paths(spark: SparkSession, data_dir: str, threshold: float = 0.001) -> DataFrame:
@@ -140,7 +148,6 @@ def stuck_jobs_at_cutoff(spark: SparkSession, data_dir: str, cutoff=None, min_ho
 
 def state_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often jobs move from each state to each next one, and the mean time before the move."""
-    from pyspark.sql import Window
     events = events_of(spark, data_dir)
     w = Window.partitionBy("job_id").orderBy("event_time", "jobstatus")
     pairs = (events.select("job_id", "event_time", "jobstatus",

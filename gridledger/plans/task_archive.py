@@ -2,7 +2,7 @@
 
 The archive is Parquet partitioned by ``ind``, the four-digit UTC creation year of a task,
 with one row per ``(ind, task_id)`` holding the 79-column task record of the task's latest
-snapshot and its ``output_formats`` list.
+snapshot, its ``output_formats`` list and ``formats_tstamp``, the stamp of the row that set it.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampType
 
 from gridledger.functions.times import creation_year
-from gridledger.operators.current import latest_rows, latest_snapshots
-from gridledger.operators.enrich import floor_task, match_formats, partitions_from_floor, unmatched_keys
+from gridledger.operators.current import latest_rows
+from gridledger.operators.enrich import (floor_task, from_floor_year, match_formats, partitions_from_floor,
+                                         unmatched_keys)
 from gridledger.operators.records import task_records as build_task_records
 from gridledger.plans.params import midpoint_day, time_bounds
 from gridledger.schemas import TASK_MILLIS_COLUMNS, schema_of
@@ -26,15 +27,17 @@ from gridledger.sources.tables import extract_task_formats, extract_tasks, load
 
 log = logging.getLogger(__name__)
 
+FORMAT_FIELDS = ["output_formats", "formats_tstamp"]
+
 _SCHEMA: list[StructType] = []
 
 
 def task_archive_schema(spark: SparkSession) -> StructType:
-    """Task record columns, then ``output_formats`` and the partition column."""
+    """Task record columns, then the output formats with their stamp, and the partition column."""
     if not _SCHEMA:
         record = build_task_records(spark.createDataFrame([], schema_of("task_snapshots"))).schema
         _SCHEMA.append(StructType([*record.fields, StructField("output_formats", ArrayType(StringType())),
-                                   StructField("ind", StringType())]))
+                                   StructField("formats_tstamp", TimestampType()), StructField("ind", StringType())]))
     return _SCHEMA[0]
 
 
@@ -52,7 +55,7 @@ def ingest_tasks(spark: SparkSession, tasks: DataFrame, archive: str, start, end
     by a snapshot that is not older. Only touched year partitions are rewritten.
     """
     rows = archive_rows(extract_tasks(tasks, start, end, closed="left"))
-    keep = ["output_formats"] if keep_enrichment else None
+    keep = FORMAT_FIELDS if keep_enrichment else None
     stats = upsert(spark, archive, rows, "task_id", ["modificationtime"], task_archive_schema(spark), keep_fields=keep)
     log.info("task ingest %s..%s: %s", start, end, stats)
     return stats
@@ -122,19 +125,22 @@ def enrich_formats(spark: SparkSession, formats: DataFrame, archive: str, since,
     return apply_formats(spark, batch, archive, use_floor)
 
 
-def apply_formats(spark: SparkSession, batch: DataFrame, archive: str, use_floor: bool = False) -> dict:
-    """Apply a batch of format rows to the task archive; per task the newest row wins."""
+def apply_formats(spark: SparkSession, batch: DataFrame, archive: str, use_floor: bool = False,
+                  keep_newer: bool = False) -> dict:
+    """Apply a batch of format rows to the task archive; per task the newest row of the batch wins.
+
+    With ``keep_newer`` a stored list set by a row with a later stamp stays, so the order in
+    which batches arrive does not matter.
+    """
     batch = latest_rows(batch.where(F.col("output_formats").isNotNull()), "task_id", ["tstamp"])
-    tasks = _archive(spark, archive).select("ind", "task_id")
+    tasks = _archive(spark, archive).select("ind", "task_id", F.col("formats_tstamp").alias("stored_tstamp"))
     if use_floor:
-        m = batch.agg(F.min("task_id")).first()[0]
-        years = tasks.select("task_id", F.col("ind").alias("year"))
-        f = floor_task(years, m).first()
-        keep = partitions_from_floor(years, f["year"] if f else None)
-        tasks = tasks.join(keep.withColumnRenamed("year", "ind"), "ind", "left_semi")
+        tasks = from_floor_year(tasks, batch)
     unmatched = unmatched_keys(batch, tasks, "task_id").count()
-    done = patch(spark, archive, match_formats(tasks, batch), "task_id", ["output_formats"],
-                 task_archive_schema(spark), write_nulls=True)
+    patches = match_formats(tasks, batch)
+    if keep_newer:
+        patches = patches.where(F.col("stored_tstamp").isNull() | (F.col("formats_tstamp") >= F.col("stored_tstamp")))
+    done = patch(spark, archive, patches, "task_id", FORMAT_FIELDS, task_archive_schema(spark), write_nulls=True)
     stats = {"tasks_patched": done["rows"], "rows_unmatched": unmatched, "partitions": done["partitions"]}
     log.info("format enrichment: %s", stats)
     return stats

@@ -157,4 +157,4 @@ def write_bulk_file(actions: DataFrame, path: str) -> None:
     """Write actions as newline-delimited bulk text: an action line, then its document or its patch under ``doc``."""
     action_line = F.to_json(F.create_map(F.col("op"), F.struct(F.col("index").alias("_index"), F.col("id").alias("_id"))))
     doc_line = F.when(F.col("op") == "update", F.concat(F.lit('{"doc":'), F.col("doc"), F.lit("}"))).otherwise(F.col("doc"))
-    actions.select(F.concat_ws("\n", action_line, doc_line).alias("value")).write.mode("overwrite").text(path)
+    actions.select(F.concat_ws("\n", action_line, doc_line).alias("value")).write.text(path)

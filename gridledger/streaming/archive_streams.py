@@ -17,12 +17,12 @@ from pyspark.sql.types import LongType
 
 from gridledger.functions.times import parse_text_time
 from gridledger.operators import lifecycle as lc
-from gridledger.operators.enrich import jobs_in_batch, key_range, locate_targets, slice_stats, unmatched_keys
+from gridledger.operators.enrich import key_range, locate_targets, slice_stats, unmatched_keys
 from gridledger.plans import job_archive as ja
 from gridledger.plans import task_archive as ta
 from gridledger.schemas import SUMMARY_COLUMNS, schema_of
 from gridledger.session import run_dir
-from gridledger.sinks.archive import patch, read_archive, upsert
+from gridledger.sinks.archive import read_archive, upsert
 from gridledger.sources.tables import stream_table, table_path
 
 log = logging.getLogger(__name__)
@@ -79,35 +79,42 @@ def stream_tasks_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- status summaries -------------------------------------------------------------------
 
+# Job ids per partition of the event store. Ids rise with time, so a batch touches few partitions.
+IDS_PER_PARTITION = 1_000_000
+
+
 def event_store_schema():
-    """The status log columns plus the micro-batch that delivered each row."""
-    return schema_of("job_status_log").add("batch_id", LongType())
+    """The status log columns plus the job-id range and the micro-batch that delivered each row."""
+    return schema_of("job_status_log").add("id_range", LongType()).add("batch_id", LongType())
 
 
 def status_stream_handler(archive: str, event_store: str):
-    """Store each batch's events under its batch id, then recompute the touched jobs.
+    """Store each batch's events by job-id range, then bring the touched jobs up to date.
 
-    Writing a batch's events replaces that batch's folder, so a replay stores them once.
-    Touched jobs are summarised again from all stored events, which absorbs late events
-    that fall inside a job's earlier span; the summary is patched onto the newest copy.
+    Writing a batch's events replaces that batch's folders, so a replay stores them once.
+    Events that follow all earlier ones of a job are merged into its stored summary. Jobs
+    with late or replayed events, or without a summary, are summarised again from their
+    stored events, for which only the partitions of their id ranges are read.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).sortWithinPartitions("job_id")
+        id_range = F.floor(F.col("job_id") / F.lit(IDS_PER_PARTITION))
+        (batch.withColumn("id_range", id_range).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+              .sortWithinPartitions("id_range", "job_id")
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("batch_id").parquet(event_store))
-        touched = lc.status_events(batch).select("job_id").distinct()
+              .partitionBy("id_range", "batch_id").parquet(event_store))
+
+        def stored_events(jobs: DataFrame) -> DataFrame:
+            ranges = [r[0] for r in jobs.select(id_range).distinct().collect()]
+            stored = spark.read.schema(event_store_schema()).parquet(event_store)
+            return lc.status_events(stored.where(F.col("id_range").isin(ranges)).drop("id_range", "batch_id"))
+
+        events = lc.status_events(batch)
+        touched = events.select("job_id").distinct()
         bounds = slice_stats(touched, "job_id")
-        stored = key_range(read_archive(spark, archive, ja.job_archive_schema(spark)).select("ind", "job_id"),
-                           "job_id", bounds)
-        targets = locate_targets(touched, stored)
-        # Stored events are sorted by job within each batch's files, so the key range skips row groups.
-        events = lc.status_events(key_range(spark.read.schema(event_store_schema()).parquet(event_store),
-                                            "job_id", bounds).drop("batch_id"))
-        summaries = lc.status_summary(jobs_in_batch(events, targets.select("job_id")))
+        stored = key_range(ja._archive_columns(spark, archive, *SUMMARY_COLUMNS), "job_id", bounds)
         unknown = unmatched_keys(touched, stored, "job_id").count()
-        done = patch(spark, archive, summaries.join(targets, "job_id"), "job_id", SUMMARY_COLUMNS,
-                     ja.job_archive_schema(spark), write_nulls=True)
+        done = ja.merge_status(spark, archive, events, locate_targets(touched, stored), stored_events, trust_missing=False)
         log.info("status batch %d: %d jobs patched, %d unknown jobs", batch_id, done["rows"], unknown)
     return handle
 
@@ -137,7 +144,7 @@ def retry_stream_handler(archive: str):
 
 def format_stream_handler(archive: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ta.apply_formats(batch.sparkSession, batch, archive)
+        ta.apply_formats(batch.sparkSession, batch, archive, keep_newer=True)
     return handle
 
 

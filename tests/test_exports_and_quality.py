@@ -105,3 +105,13 @@ def test_format_patches_search_from_the_floor_year(spark):
 def test_format_patches_split_the_text(spark, odd):
     actions = exports.export_format_patches(spark, odd).collect()
     assert actions and all(isinstance(json.loads(a.doc)["output_formats"], list) for a in actions)
+
+
+def test_clean_rows_are_passed_on(spark, odd, scratch):
+    from gridledger.sources.tables import load, read_table
+    clean = os.path.join(scratch, "archived_jobs.parquet")
+    bad = records.quarantine_malformed_jobs(spark, odd, clean=clean)
+    kept = read_table(spark, clean, "archived_jobs")
+    assert kept.count() + bad.count() == load(spark, odd, "archived_jobs").count() and kept.count() > 0
+    assert job_row_problem(kept).where(F.col("reason").isNotNull()).count() == 0
+    assert job_archive.backfill_jobs_range(spark, scratch).count() > 0

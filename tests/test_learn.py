@@ -71,3 +71,13 @@ def test_walltime_model_learns_a_planted_signal(spark):
     hold = model.transform(df.where("job_id % 4 = 0"))
     r = hold.agg(F.avg((F.col("prediction") - F.col("label")) ** 2).alias("mse"), F.variance("label").alias("v")).first()
     assert r.mse < 0.5 * r.v
+
+
+def test_group_means_leave_the_row_itself_out(spark):
+    from gridledger.operators import learn as ops
+    # Made-up labels: two training rows of one group, one of another, and a held-out row of each.
+    rows = [(1, "a", "train", 4.0), (2, "a", "train", 8.0), (3, "b", "train", 6.0), (4, "a", "holdout", 100.0),
+            (5, "b", "holdout", 100.0), (6, "c", "holdout", 100.0)]
+    df = spark.createDataFrame(rows, "id int, g string, split string, y double")
+    got = {r.id: r.g_mean for r in ops.with_group_mean(df, "g", "y", prior_weight=1.0).collect()}
+    assert got == {1: 7.0, 2: 5.0, 3: 6.0, 4: 6.0, 5: 6.0, 6: 6.0}

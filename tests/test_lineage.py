@@ -50,3 +50,17 @@ def test_retry_chain_laws(spark, sf001):
 
 def test_retry_chain_wall_time_matches_sql(spark, odd):
     assert_matches_sql(pl.retry_chain_wall_time(spark, odd), odd, pl.RETRY_CHAIN_WALL_TIME_SQL)
+
+
+def test_long_chain_takes_few_rounds(spark, monkeypatch):
+    import os
+    folders = []
+    run_dir = ln.run_dir
+    monkeypatch.setattr(ln, "run_dir", lambda *a: folders.append(run_dir(*a)) or folders[-1])
+    # Made-up retries: one chain of 1,000 links beside a short one.
+    links = spark.createDataFrame([(i, i + 1, "retry") for i in range(1, 1001)] + [(5000, 5001, "retry")],
+                                  "old_job_id bigint, new_job_id bigint, relation_type string")
+    rows = {r.job_id: r for r in ln.retry_lineage(spark, links).collect()}
+    assert len(rows) == 1001 and rows[5001].chain == [5000, 5001]
+    assert rows[1001].depth == 1000 and rows[1001].chain == list(range(1, 1002)) and rows[4].chain == [1, 2, 3, 4]
+    assert len(os.listdir(folders[-1])) <= 12

@@ -92,3 +92,18 @@ def test_retry_stream_accumulates_distinct_children(spark, sf001, scratch):
     ref = (ja.backfill_retries_range(spark, sf001)
            .select("ind", "job_id", F.array_sort(F.array_distinct("child_ids")).alias("child_ids")))
     assert_same_rows(got.toPandas(), ref.toPandas())
+
+
+def test_older_format_rows_do_not_replace_newer_ones(spark, sf0001):
+    from datetime import datetime
+    from gridledger.plans import task_archive as ta
+    archive = ta.build_task_archive(spark, sf0001)
+    task = ta._archive(spark, archive).select("task_id").first().task_id
+    handle = st.format_stream_handler(archive)
+    # Made-up rows: the newer one arrives first, and one with an equal stamp last.
+    found = []
+    for formats, day in (("NEW.A", 9), ("OLD", 3), ("EQUAL", 9)):
+        handle(spark.createDataFrame([(task, formats, datetime(2024, 3, day))],
+                                     "task_id bigint, output_formats string, tstamp timestamp"), len(found))
+        found.append(ta._formats_view(spark, archive).where(F.col("task_id") == task).first().output_formats)
+    assert found == [["NEW", "A"], ["NEW", "A"], ["EQUAL"]]
