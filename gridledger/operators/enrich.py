@@ -85,19 +85,6 @@ def match_formats(tasks: DataFrame, formats: DataFrame, key: str = "task_id") ->
     return tasks.join(lists, key, "inner")
 
 
-def batch_stats(batch: DataFrame, matched_keys: DataFrame, key: str) -> dict:
-    """Rows read, distinct keys, keys matched and unmatched, and the key range of a batch."""
-    keys = batch.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    flagged = keys.join(matched_keys.select(key).distinct().withColumn("_m", F.lit(1)), key, "left")
-    row = flagged.agg(F.sum("n").alias("rows_read"), F.count(F.lit(1)).alias("keys_read"),
-                      F.count("_m").alias("keys_matched"), F.min(key).alias("min_key"),
-                      F.max(key).alias("max_key")).first()
-    out = row.asDict()
-    out["rows_read"] = out["rows_read"] or 0
-    out["keys_unmatched"] = out["keys_read"] - out["keys_matched"]
-    return out
-
-
 def floor_task(tasks: DataFrame, batch_min, key: str = "task_id", year: str = "year") -> DataFrame:
     """The task with the greatest id in ``(0, batch_min]`` and its year (zero or one row)."""
     if batch_min is None:

@@ -109,17 +109,6 @@ def status_summary(events: DataFrame, key: str = KEY) -> DataFrame:
               .select(key, *SUMMARY_COLUMNS))
 
 
-def sparse_summaries(summaries: DataFrame) -> DataFrame:
-    """Zero durations as null, which keeps them out of sparse patches."""
-    return summaries.select(*[F.nullif(F.col(c), F.lit(0.0)).alias(c) if c in DURATION_COLUMNS else F.col(c)
-                              for c in summaries.columns])
-
-
-def stored_summaries(archive: DataFrame) -> DataFrame:
-    """Archive rows that already carry a summary, with missing durations read as 0."""
-    return archive.where(F.col("js_start").isNotNull()).fillna(0.0, subset=DURATION_COLUMNS)
-
-
 def boundary_gaps(events: DataFrame, cut, key: str = KEY) -> DataFrame:
     """For jobs with events on both sides of ``cut``: the last state before it and the gap.
 
@@ -216,6 +205,6 @@ def overlapping_parts(events: DataFrame, cut, key: str = KEY) -> DataFrame:
 
 __all__ = [
     "status_events", "state_intervals", "ordered_history", "state_path", "state_endpoints",
-    "state_durations", "status_summary", "sparse_summaries", "stored_summaries", "boundary_gaps",
+    "state_durations", "status_summary", "boundary_gaps",
     "merge_summaries", "merge_overlapping_summaries", "slice_events", "overlapping_parts", "STATE_CODES",
 ]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from gridledger.functions.durations import DURATION_FIELDS, duration_columns
 from gridledger.functions.jobtext import METRICS_FIELDS, PILOT_TIMING_FIELDS, job_metrics_columns, pilot_timing_columns
@@ -49,13 +49,20 @@ JOB_RECORD_FIELDS = [
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select and type columns to a target schema; a missing column becomes a typed null.
 
-    Values that do not fit the target type become null instead of failing the batch.
+    Whole numbers become timestamps as epoch milliseconds. Values that do not fit the target
+    type become null instead of failing the batch.
     """
     have = {c.lower(): c for c in df.columns}
+    types = dict(df.dtypes)
     cols = []
     for field in schema.fields:
         src = have.get(field.name.lower())
-        value = F.col(src).try_cast(field.dataType) if src else F.lit(None).cast(field.dataType)
+        if src is None:
+            value = F.lit(None).cast(field.dataType)
+        elif isinstance(field.dataType, TimestampType) and types[src] in ("int", "bigint"):
+            value = millis_to_timestamp(src)
+        else:
+            value = F.col(src).try_cast(field.dataType)
         cols.append(value.alias(field.name))
     return df.select(*cols)
 

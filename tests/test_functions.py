@@ -85,3 +85,13 @@ def test_time_forms(spark):
 def test_format_lists(spark):
     df = spark.createDataFrame([("AOD..log.",), ("",), ("AOD",)], "f string")
     assert [r[0] for r in df.select(format_list("f")).collect()] == [["AOD", "", "log", ""], [""], ["AOD"]]
+
+
+def test_conform_types_a_batch(spark):
+    from pyspark.sql.types import StructType
+    from gridledger.operators.records import conform
+    # Made-up batch: a time in epoch milliseconds, a number as text, one that does not fit, and a missing column.
+    df = spark.createDataFrame([(1709251200500, "7", "x")], "Created bigint, cores string, goal string")
+    target = StructType.fromDDL("created timestamp, cores int, goal int, site string")
+    row = conform(df, target).selectExpr("date_format(created, 'yyyy-MM-dd HH:mm:ss.SSS') AS t", "cores", "goal", "site").first()
+    assert tuple(row) == ("2024-03-01 00:00:00.500", 7, None, None)
