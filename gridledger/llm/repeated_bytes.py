@@ -1,9 +1,9 @@
 """Exact removal of byte strings that occur more than once, within a text or across texts.
 
-All starts of long strings are sorted into groups in two steps. The shallow step deals them by a
-part of fixed length that every long string contains: the one with the least hash in it. Equal
-strings have equal parts, so a part that occurs once settles all strings around it. The deep
-step sorts the remaining strings of a group by fingerprints of their full length.
+All starts of long strings are first dealt to tasks by a part of fixed length that every long
+string contains: the one with the least hash in it. Equal
+strings have equal parts, so a part that occurs once settles all strings around it. The strings
+around the other parts are put in order by a deep-shallow sort, where equal ones meet.
 """
 
 from __future__ import annotations
@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.llm.shingles import _BYTE_CODES, mix, powers
+from gridledger.llm.string_sort import string_ranks
 from gridledger.llm.tables import cut, read, small
 
 LENGTH = 200
 PART = 64
-# The deep step sorts about this many stretches of text at once.
+# A task sorts the strings of about this many stretches of text at once.
 STRETCHES = 20_000
 
 
@@ -107,12 +108,11 @@ def repeated_starts(pieces: list[bytes], copied: np.ndarray, length: int) -> lis
     ``copied`` marks stretches that occur more than once themselves.
     """
     sizes = np.array([len(p) for p in pieces])
-    hashes = window_hashes(np.frombuffer(b"".join(pieces), np.uint8), length)
     counts, firsts = sizes - length + 1, np.cumsum(sizes) - sizes
     owner = np.repeat(np.arange(len(pieces)), counts)
     at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    _, group, times = np.unique(hashes[firsts[owner] + at], return_inverse=True, return_counts=True)
-    hit = (times[group] > 1) | copied[owner]
+    rank = string_ranks(b"".join(pieces), firsts[owner] + at, length)
+    hit = (np.bincount(rank)[rank] > 1) | copied[owner]
     edge = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]])) | np.append(at == 0, True))
     ranges = [[] for _ in pieces]
     for a, b in zip(edge[:-1], edge[1:]):

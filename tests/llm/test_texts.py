@@ -9,6 +9,7 @@ import pytest
 
 from gridledger.llm import jaccard_join, page_text, pii, repeated_bytes, sentence_spans, toxicity
 from gridledger.llm.shingles import shingle_set
+from gridledger.llm.string_sort import string_ranks
 
 SCHEMA = "doc_id long, text string, extra_id string, n_removed int"
 
@@ -76,6 +77,19 @@ def test_repeated_bytes_match_brute_force(spark):
     assert {r.id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in got} == expected
 
 
+@pytest.mark.parametrize("length", [40, 67, 200])
+def test_string_ranks_follow_byte_order(length):
+    rng = random.Random(length)
+    base = bytes(rng.choice(b"ab\xf0") for _ in range(300))
+    copies = [base[:k] + bytes([rng.randrange(256)]) + base[k + 1:] for k in range(0, 300, 9)]
+    data = b"".join(copies) + b"a" * 400 + base
+    starts = np.array(rng.sample(range(len(data) - length + 1), 4000))
+    strings = [data[s:s + length] for s in starts]
+    smaller = {s: i for i, s in reversed(list(enumerate(sorted(strings))))}
+    assert string_ranks(data, starts, length).tolist() == [smaller[s] for s in strings]
+    assert len(string_ranks(b"", starts[:0], length)) == 0
+
+
 def test_repeated_passages_go_except_first(spark):
     shared = "The first shared sentence has quite a few words in it. The second one has about as many words as that. "
     texts = [shared + "Own end.", "Own start here. " + shared + "Other end.", shared, None, "", "No repeats at all."]
