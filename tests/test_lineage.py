@@ -1,5 +1,6 @@
 from gridledger.operators import lineage as ln
 from gridledger.plans import lineage as pl
+from gridledger.plans.records import latest_job_versions
 from tests.helpers import assert_matches_sql
 
 
@@ -52,6 +53,19 @@ def test_retry_chain_wall_time_matches_sql(spark, odd):
     assert_matches_sql(pl.retry_chain_wall_time(spark, odd), odd, pl.RETRY_CHAIN_WALL_TIME_SQL)
 
 
+def test_retry_chain_outcomes_follow_from_the_chains(spark, sf0001):
+    chains = {}
+    for r in pl.retry_lineage(spark, sf0001).collect():
+        chains.setdefault(r.root_job_id, []).append((r.depth, r.job_id))
+    status = {r.job_id: r.jobstatus for r in latest_job_versions(spark, sf0001).collect()}
+    expected = {}
+    for root, jobs in chains.items():
+        depth, last = max(jobs)
+        expected[root] = (len(jobs) + 1, depth, last, status.get(last), status.get(last) == "finished")
+    got = {r.root_job_id: tuple(r)[1:] for r in pl.retry_chain_outcomes(spark, sf0001).collect()}
+    assert got == expected and got
+
+
 def test_long_chain_takes_few_rounds(spark, monkeypatch):
     import os
     folders = []

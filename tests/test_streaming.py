@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from gridledger.plans import job_archive as ja
 from gridledger.plans import status
+from gridledger.plans import task_archive as ta
 from gridledger.sinks.archive import read_archive
+from gridledger.sources.tables import load
 from gridledger.streaming import archive_streams as st
 from tests.helpers import assert_same_rows
 
@@ -96,7 +98,6 @@ def test_retry_stream_accumulates_distinct_children(spark, sf001, scratch):
 
 def test_older_format_rows_do_not_replace_newer_ones(spark, sf0001):
     from datetime import datetime
-    from gridledger.plans import task_archive as ta
     archive = ta.build_task_archive(spark, sf0001)
     task = ta._archive(spark, archive).select("task_id").first().task_id
     handle = st.format_stream_handler(archive)
@@ -107,3 +108,21 @@ def test_older_format_rows_do_not_replace_newer_ones(spark, sf0001):
                                      "task_id bigint, output_formats string, tstamp timestamp"), len(found))
         found.append(ta._formats_view(spark, archive).where(F.col("task_id") == task).first().output_formats)
     assert found == [["NEW", "A"], ["NEW", "A"], ["EQUAL"]]
+
+
+def test_task_stream_equals_backfill(spark, odd):
+    assert_same_rows(st.stream_tasks_to_archive(spark, odd).toPandas(), ta.backfill_tasks_range(spark, odd).toPandas())
+
+
+def test_format_backfill_sets_the_list_of_every_archived_task(spark, odd):
+    tasks = {r.task_id for r in ta.backfill_tasks_range(spark, odd).collect()}
+    # A row without formats leaves the task as it is.
+    rows = load(spark, odd, "task_output_formats").dropna().collect()
+    known = {}
+    for r in rows:
+        known.setdefault(r.task_id, []).append((r.tstamp, r.output_formats))
+    got = {r.task_id: r.output_formats for r in ta.backfill_output_formats(spark, odd).collect()}
+    assert got.keys() == known.keys() & tasks and got
+    for task, formats in got.items():
+        newest = max(t for t, _ in known[task])
+        assert formats in [f.split(".") for t, f in known[task] if t == newest]
