@@ -86,7 +86,7 @@ def repeated_runs(docs: DataFrame, id_col: str, text_col: str, sentences: int) -
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where(
         "id is not null and text is not null")
-    # A run that many texts share is combined before the shuffle and split by the skew handling of the join.
+    # Stored, so that counting a run that many texts share can combine before the shuffle.
     runs = cut(rows.mapInArrow(hash_runs, "run long, id long, at int"))
     first = runs.groupBy("run").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = runs.join(first.select(F.col("run").alias("same"), "first"), F.col("run") == F.col("same")).where(
