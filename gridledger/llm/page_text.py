@@ -28,9 +28,13 @@ _HOLDERS = set("article aside body details dialog div fieldset figure footer for
 # Elements, classes and ids that hold something other than the article.
 _ASIDE_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog", "head"}
 _ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|footer|sidebar|widget|related|"
-    r"share|social|cookies?|consent|notice|popup|modal|newsletter|subscribe|comments?|disqus|respond|replies)(?:$|[\s_-])",
-    re.I)
+    r"ads?|advert\w*|sponsor(?:s|ed)?|promo(?:s|tions?)?|banner|(?:(?:site|main|top|page|primary|post)[_-]?)?"
+    r"(?:nav|navbar|navigation|menu|footer|sidebar)|breadcrumbs?|widget(?:[_-]area)?|related(?:[_-](?:posts|articles|links))?|"
+    r"share(?:[_-](?:buttons|links))?|social(?:[_-](?:buttons|links|share))?|cookies?(?:[_-](?:banner|notice|consent|bar))?|"
+    r"consent|notice|popup|modal|newsletter|subscribe|comments?(?:[_-](?:area|list|section))?|disqus(?:[_-]thread)?|"
+    r"respond|replies", re.I)
+# Elements around the article, whose names describe the layout of the page.
+_FRAMES = {"body", "main", "article"}
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<(" + "|".join(_SILENT) + r")\b[^>]*>.*?(?:</\1\s*>|$)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
@@ -69,10 +73,11 @@ def blocks_of(page: str | None) -> list[tuple[str, bool, str]]:
                 while stack.pop()[0] != tag:
                     pass
         elif not m.group(4).endswith("/"):
-            names = " ".join("".join(x) for x in _NAMES.findall(m.group(4)))
+            names = " ".join("".join(x) for x in _NAMES.findall(m.group(4))).split()
             inside = any(x[0] in ("article", "main") for x in stack)
-            aside = tag in _ASIDE_TAGS or (tag == "header" and not inside) or bool(_ASIDE_NAMES.search(names))
-            stack.append((tag, f"{tag}.{'.'.join(names.split())}" if names else tag, aside))
+            aside = tag in _ASIDE_TAGS or (tag == "header" and not inside) or (
+                tag not in _FRAMES and any(_ASIDE_NAMES.fullmatch(n) for n in names))
+            stack.append((tag, ".".join([tag, *names]), aside))
     text.append(page[at:])
     close()
     return found

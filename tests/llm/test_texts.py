@@ -162,6 +162,14 @@ def test_empty_tables(spark):
     assert page_text.extract_main_text(pages).count() == 0
 
 
+@pytest.mark.parametrize("name", ["right-sidebar", "no-sidebar", "comments-open", "sidebar"])
+def test_layout_names_hide_no_article(name):
+    # Made-up page; the names around the article tell how the page is laid out.
+    page = (f"<body class='{name}'><main id={name}><article class='post {name}'><div class=has-{name}>Text</div>"
+            "<div class='box sidebar'>Links</div></article></main></body>")
+    assert page_text.main_text(page, None) == "Text"
+
+
 def test_page_digest_is_stable():
     assert hashlib.sha256(page_text.main_text("<p>a\n b</p>c", None).encode()).hexdigest() == hashlib.sha256(
         b"a b\n\nc").hexdigest()
