@@ -32,7 +32,7 @@ _ASIDE_NAMES = re.compile(
     r"(?:nav|navbar|navigation|menu|footer|sidebar)|breadcrumbs?|widget(?:[_-]area)?|related(?:[_-](?:posts|articles|links))?|"
     r"share(?:[_-](?:buttons|links))?|social(?:[_-](?:buttons|links|share))?|cookies?(?:[_-](?:banner|notice|consent|bar))?|"
     r"consent|notice|popup|modal|newsletter|subscribe|comments?(?:[_-](?:area|list|section))?|disqus(?:[_-]thread)?|"
-    r"respond|replies", re.I)
+    r"respond|replies|(?:site|main|top)[_-]?header|masthead", re.I)
 # Elements around the article, whose names describe the layout of the page.
 _FRAMES = {"body", "main", "article"}
 _MARKUP = re.compile(
@@ -74,8 +74,8 @@ def blocks_of(page: str | None) -> list[tuple[str, bool, str]]:
                     pass
         elif not m.group(4).endswith("/"):
             names = " ".join("".join(x) for x in _NAMES.findall(m.group(4))).split()
-            inside = any(x[0] in ("article", "main") for x in stack)
-            aside = tag in _ASIDE_TAGS or (tag == "header" and not inside) or (
+            top = not stack or stack[-1][0] == "body"
+            aside = tag in _ASIDE_TAGS or (tag == "header" and top) or (
                 tag not in _FRAMES and any(_ASIDE_NAMES.fullmatch(n) for n in names))
             stack.append((tag, ".".join([tag, *names]), aside))
     text.append(page[at:])
@@ -83,31 +83,18 @@ def blocks_of(page: str | None) -> list[tuple[str, bool, str]]:
     return found
 
 
-def article_path(paths: list[dict]) -> str:
-    """The template element that holds the article, given ``path``, ``class_`` size and ``chars`` of a host's template.
+def in_article(path: str) -> bool:
+    """Whether an ``article`` or ``main`` element is anywhere around a block."""
+    return any(x.split(".")[0] in ("article", "main") for x in path.split("/"))
 
-    An ``article`` or ``main`` element if there is one, else the deepest element that holds
-    most of the text that is not aside.
-    """
-    named = [p["path"] for p in paths if re.search(r"(?:^|/)(?:article|main)(?:\.[^/]*)?$", p["path"])]
-    if named:
-        return min(named, key=lambda p: (p.count("/"), p))
-    total = sum(p["chars"] for p in paths)
-    best = ""
-    for p in {"/".join(q["path"].split("/")[:n]) for q in paths for n in range(1, q["path"].count("/") + 2)}:
-        inside = sum(q["chars"] for q in paths if f"{q['path']}/".startswith(f"{p}/"))
-        if inside > 0.6 * total and (p.count("/"), p) > (best.count("/"), best):
-            best = p
-    return best
-
-
-def main_text(page: str | None, article: str | None) -> str:
-    """The text blocks inside the host's article element, joined by blank lines.
-
-    A page without that element gives all its blocks that are not aside.
+
+def main_text(page: str | None, article: bool | None) -> str:
+    """The text blocks that are not aside, joined by blank lines.
+
+    With ``article`` set, only those inside ``article`` and ``main`` elements, if the page has any.
     """
     kept = [b for b in blocks_of(page) if not b[1]]
-    inside = [b for b in kept if article and f"{b[0]}/".startswith(f"{article}/")]
+    inside = [b for b in kept if article and in_article(b[0])]
     return "\n\n".join(b[2] for b in inside or kept)
 
 
@@ -115,45 +102,26 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^(?:[A-Za-z][\w+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
 
 
-def host_templates(pages: DataFrame) -> DataFrame:
-    """``(host, article)``: the article element in the template of each host, from all its pages.
+def article_hosts(pages: DataFrame) -> DataFrame:
+    """``(host, article)``: whether ``article`` and ``main`` elements hold most of a host's text that is not aside.
 
-    ``pages`` holds ``key``, ``host`` and ``html``. Occurrence vectors are compared by a
-    fingerprint that adds up page by page, so a host of any size needs no task of its own.
+    Hosts without such elements, or with teasers in them, have their text anywhere on the page.
     """
 
-    def count(batches):
+    def measure(batches):
         for batch in batches:
-            keys, hosts, paths, times, chars = [], [], [], [], []
-            for key, host, page in zip(*(c.to_pylist() for c in batch.columns)):
-                seen, size = Counter(), Counter()
+            inside, total = Counter(), Counter()
+            for host, page in zip(*(c.to_pylist() for c in batch.columns)):
                 for path, aside, text in blocks_of(page):
                     if not aside:
-                        seen[path] += 1
-                        size[path] += len(text)
-                for path, n in seen.items():
-                    keys.append(key), hosts.append(host), paths.append(path), times.append(n), chars.append(size[path])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int64()), pa.array(hosts, pa.string()), pa.array(paths, pa.string()),
-                 pa.array(times, pa.int64()), pa.array(chars, pa.int64())], ["key", "host", "path", "times", "chars"])
-
-    occurrences = pages.select("key", "host", "html").mapInArrow(
-        count, "key long, host string, path string, times long, chars long")
-    vectors = occurrences.groupBy("host", "path").agg(
-        F.bit_xor(F.xxhash64("key", "times")).alias("vector"), F.count("*").alias("pages"), F.sum("chars").alias("chars"))
-    classes = vectors.groupBy("host", "vector", "pages").agg(
-        F.collect_list(F.struct("path", "chars")).alias("members"))
-    sizes = pages.groupBy("host").agg(F.count("*").alias("all_pages"))
-    template = (classes.join(sizes, "host").where("pages * 2 >= all_pages").groupBy("host")
-                .agg(F.flatten(F.collect_list("members")).alias("paths")))
-
-    def pick(batches):
-        for batch in batches:
+                        total[host] += len(text)
+                        inside[host] += len(text) * in_article(path)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([article_path(p) for p in batch.column(1).to_pylist()], pa.string())],
-                ["host", "article"])
+                [pa.array(list(total), pa.string()), pa.array([inside[h] for h in total], pa.int64()),
+                 pa.array(list(total.values()), pa.int64())], ["host", "inside", "total"])
 
-    return template.mapInArrow(pick, "host string, article string")
+    sizes = pages.select("host", "html").mapInArrow(measure, "host string, inside long, total long")
+    return sizes.groupBy("host").agg((F.sum("inside") * 2 >= F.sum("total")).alias("article"))
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", out: str = "text") -> DataFrame:
@@ -164,13 +132,12 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     """
     host, article = free_name(pages, "page_host"), free_name(pages, "page_article")
     marked = pages.withColumn(host, host_of(F.col(url_col)))
-    templates = cut(host_templates(marked.select(
-        F.xxhash64(url_col, html_col).alias("key"), F.col(host).alias("host"), F.col(html_col).alias("html"))))
+    templates = cut(article_hosts(marked.select(F.col(host).alias("host"), F.col(html_col).alias("html"))))
     joined = marked.join(small(templates.toDF(host, article)), host, "left")
 
     @F.pandas_udf("string")
-    def text_of(page, element):
-        return page.combine(element, main_text)
+    def text_of(page, inside):
+        return page.combine(inside.astype(object), main_text)
 
     return joined.withColumn(out, text_of(html_col, article)).select(*pages.columns, out)
 

@@ -162,6 +162,16 @@ def test_empty_tables(spark):
     assert page_text.extract_main_text(pages).count() == 0
 
 
+def test_headline_and_short_sections_stay(spark):
+    # Made-up pages with all text in elements inside the article, or in elements side by side.
+    inner = "<header><h1>Title {0}</h1></header><div class=entry><p>" + "long {0} " * 30 + "</div><section>End {0}</section>"
+    pages = [f"<body><div>Home</div><article id=post-{{0}}>{inner}</article></body>", f"<body><div>{inner}</div></body>"]
+    rows = [(i, f"http://{i % 2}.example/", pages[i % 2].format(i)) for i in range(6)]
+    got = page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text.split("\n\n") for r in got.collect()} == {
+        i: [f"Title {i}", " ".join([f"long {i}"] * 30), f"End {i}"] for i in range(6)}
+
+
 @pytest.mark.parametrize("name", ["right-sidebar", "no-sidebar", "comments-open", "sidebar"])
 def test_layout_names_hide_no_article(name):
     # Made-up page; the names around the article tell how the page is laid out.
