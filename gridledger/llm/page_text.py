@@ -1,9 +1,9 @@
 """Main text of web pages, found through the template that pages of one host share.
 
-A page is read as text blocks, each with the path of elements around it. Paths that occur on
-the same pages of a host equally often form an equivalence class; classes found on most of the
-host's pages are its template, nested by their paths. The template element that holds the host's
-article is picked once per host, and the text in it is what a page says beyond its template.
+A page is read as text blocks, each with the path of elements around it. The words of a block are
+told apart by that path and by the block's first two words. Words that occur on the same pages of a
+host equally often form an equivalence class; a class on most of the host's pages whose words
+follow each other is template text. What stands in the slots between is the text of the page.
 """
 
 from __future__ import annotations
@@ -11,13 +11,21 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from functools import lru_cache
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.llm.tables import cut, free_name, read, small
 
+# Hosts with fewer different pages show too little to tell their template from words that agree by chance.
+TEMPLATE_PAGES = 10
+# So many word pairs in a row make template text at least, unless they are a whole block. Many paragraphs
+# begin with the same two or three words.
+TEMPLATE_PAIRS = 5
+
 # Elements whose content is never text, elements that end a block, and elements that can hold a slot.
 _SILENT = "script style noscript template svg iframe object select button textarea canvas title".split()
 _BLOCKS = set("address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form h1 h2 "
@@ -88,40 +96,143 @@ def in_article(path: str) -> bool:
     return any(x.split(".")[0] in ("article", "main") for x in path.split("/"))
 
 
-def main_text(page: str | None, article: bool | None) -> str:
-    """The text blocks that are not aside, joined by blank lines.
+def opening(path: str, words: list[str]) -> str:
+    """The elements around a block, without their names, and its first two words."""
+    return " ".join(["/".join(x.split(".")[0] for x in path.split("/")), *(words + [""])[:2]])
+
+
+def word_pairs(words: list[str]) -> list[str]:
+    """Each word with the next one, from the start of a block to its end; repeated pairs are numbered."""
+    seen, pairs = Counter(), []
+    for pair in zip(["", *words], [*words, ""]):
+        seen[pair] += 1
+        pairs.append(f"{seen[pair]} {pair[0]} {pair[1]}")
+    return pairs
+
+
+@lru_cache(maxsize=256)
+def _classes(template: str) -> dict[str, dict[str, str]]:
+    """The class of each word pair by the opening of its block, from the lines of a host's template."""
+    classes = {}
+    for line in template.split("\n"):
+        start, pair, name = line.split("\t")
+        classes.setdefault(start, {})[pair] = name
+    return classes
+
+
+def slots(path: str, text: str, template: str | None) -> str:
+    """The text of a block without the template's words.
+
+    Only pairs of the class that the block begins with count, and only where they follow each other.
+    """
+    if not template:
+        return text
+    words = text.split(" ")
+    known = _classes(template).get(opening(path, words))
+    if not known:
+        return text
+    found = [known.get(p) for p in word_pairs(words)]
+    kept, at = [True] * (len(words) + 2), 0
+    while at < len(found):
+        end = at
+        while end < len(found) and found[end] is not None and found[end] == found[0]:
+            end += 1
+        if end - at >= min(TEMPLATE_PAIRS, len(found)):
+            kept[at:end + 1] = [False] * (end + 1 - at)
+        at = end + 1
+    return " ".join(w for w, k in zip(words, kept[1:]) if k)
+
+
+def main_text(page: str | None, article: bool | None, template: str | None = None) -> str:
+    """The text blocks that are not aside, without template text, joined by blank lines.
 
     With ``article`` set, only those inside ``article`` and ``main`` elements, if the page has any.
     """
     kept = [b for b in blocks_of(page) if not b[1]]
     inside = [b for b in kept if article and in_article(b[0])]
-    return "\n\n".join(b[2] for b in inside or kept)
+    return "\n\n".join(filter(None, (slots(b[0], b[2], template) for b in inside or kept)))
 
 
 def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^(?:[A-Za-z][\w+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
 
 
-def article_hosts(pages: DataFrame) -> DataFrame:
-    """``(host, article)``: whether ``article`` and ``main`` elements hold most of a host's text that is not aside.
+def _distinct_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pages with ``share``, by which equal pages of a host count as one, and each host's number of different pages.
+
+    ``share`` is 0 on hosts with too few pages for a template.
+    """
+    copies = cut(pages.groupBy("host", "key").agg(F.count("*").alias("copies")))
+    hosts = copies.groupBy("host").agg(F.count("*").alias("all_pages")).where(f"all_pages >= {TEMPLATE_PAGES}")
+    shared = (pages.join(small(copies.where("copies > 1")), ["host", "key"], "left").join(small(hosts), "host", "left")
+              .withColumn("share", F.expr("if(all_pages is null, 0D, 1D / coalesce(copies, 1))")))
+    return shared.select("host", "key", "html", "share"), hosts
+
+
+def host_templates(pages: DataFrame) -> DataFrame:
+    """``(host, article, template)`` for each host, from all its pages; ``pages`` holds ``host``, ``key`` and ``html``.
 
-    Hosts without such elements, or with teasers in them, have their text anywhere on the page.
+    ``article`` tells whether ``article`` and ``main`` elements hold most of the host's text that is
+    not aside; else it may stand anywhere on the page. ``template`` lists the word pairs of template
+    text with their class. Occurrence vectors are compared by a fingerprint that adds up page by
+    page, so a host of any size needs no task of its own.
     """
+    pages, hosts = _distinct_pages(pages)
 
-    def measure(batches):
+    def open_blocks(batches):
         for batch in batches:
-            inside, total = Counter(), Counter()
-            for host, page in zip(*(c.to_pylist() for c in batch.columns)):
+            inside, total, seen = Counter(), Counter(), Counter()
+            for host, page, share in zip(*(c.to_pylist() for c in batch.columns)):
+                starts = set()
                 for path, aside, text in blocks_of(page):
                     if not aside:
-                        total[host] += len(text)
-                        inside[host] += len(text) * in_article(path)
+                        total[host, None] += len(text)
+                        inside[host, None] += len(text) * in_article(path)
+                        if share:
+                            starts.add(opening(path, text.split(" ", 2)[:2]))
+                for start in starts:
+                    seen[host, start] += share
+            keys = [*total, *seen]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.string()),
+                 pa.array([float(seen[k]) for k in keys], pa.float64()), pa.array([inside[k] for k in keys], pa.int64()),
+                 pa.array([total[k] for k in keys], pa.int64())], ["host", "start", "pages", "inside", "total"])
+
+    # Shares add up to whole pages but for rounding.
+    most = "pages * 2 > all_pages - 0.001"
+    counted = cut(pages.select("host", "html", "share").mapInArrow(
+        open_blocks, "host string, start string, pages double, inside long, total long")
+        .groupBy("host", "start").agg(*[F.sum(c).alias(c) for c in ("pages", "inside", "total")]))
+    starts = (counted.where("start is not null").join(small(hosts), "host").where(most)
+              .groupBy("host").agg(F.collect_list("start").alias("starts")))
+
+    def count_pairs(batches):
+        for batch in batches:
+            seen, prints = Counter(), Counter()
+            for host, key, page, share, known in zip(*(c.to_pylist() for c in batch.columns)):
+                times, known = Counter(), set(known)
+                for path, aside, text in blocks_of(page):
+                    if not aside and opening(path, text.split(" ", 2)[:2]) in known:
+                        words = text.split(" ")
+                        start = opening(path, words)
+                        times.update((start, pair) for pair in word_pairs(words))
+                for (start, pair), n in times.items():
+                    seen[host, start, pair] += share
+                    prints[host, start, pair] += hash((key, n)) % (1 << 40)
+            keys = list(seen)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(list(total), pa.string()), pa.array([inside[h] for h in total], pa.int64()),
-                 pa.array(list(total.values()), pa.int64())], ["host", "inside", "total"])
+                [pa.array([k[i] for k in keys], pa.string()) for i in range(3)]
+                + [pa.array([float(seen[k]) for k in keys], pa.float64()), pa.array([prints[k] for k in keys], pa.int64())],
+                ["host", "start", "pair", "pages", "vector"])
 
-    sizes = pages.select("host", "html").mapInArrow(measure, "host string, inside long, total long")
-    return sizes.groupBy("host").agg((F.sum("inside") * 2 >= F.sum("total")).alias("article"))
+    vectors = (pages.join(small(starts), "host").select("host", "key", "html", "share", "starts").mapInArrow(
+        count_pairs, "host string, start string, pair string, pages double, vector long")
+        .groupBy("host", "start", "pair")
+        .agg(F.sum("pages").alias("pages"), F.sum(F.col("vector").cast("decimal(20,0)")).alias("vector")))
+    template = (vectors.join(small(hosts), "host").where(most).groupBy("host").agg(F.array_join(F.sort_array(
+        F.collect_list(F.concat_ws("\t", "start", "pair", F.col("vector").cast("string")))), "\n").alias("template")))
+    article = counted.where("start is null").select("host", F.expr("inside * 2 >= total").alias("article"))
+    return article.join(template, "host", "left")
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", out: str = "text") -> DataFrame:
@@ -130,16 +241,17 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     Character references are decoded and white space inside a block becomes one space. Rows
     may repeat. Pages without a host share one template. ``out`` must be a new column.
     """
-    host, article = free_name(pages, "page_host"), free_name(pages, "page_article")
+    host, article, template = (free_name(pages, x) for x in ("page_host", "page_article", "page_template"))
     marked = pages.withColumn(host, host_of(F.col(url_col)))
-    templates = cut(article_hosts(marked.select(F.col(host).alias("host"), F.col(html_col).alias("html"))))
-    joined = marked.join(small(templates.toDF(host, article)), host, "left")
+    templates = cut(host_templates(marked.select(
+        F.col(host).alias("host"), F.xxhash64(html_col).alias("key"), F.col(html_col).alias("html"))))
+    joined = marked.join(small(templates.toDF(host, article, template)), host, "left")
 
     @F.pandas_udf("string")
-    def text_of(page, inside):
-        return page.combine(inside.astype(object), main_text)
+    def text_of(page, inside, words):
+        return pd.Series([main_text(*x) for x in zip(page, inside, words)], dtype=object)
 
-    return joined.withColumn(out, text_of(html_col, article)).select(*pages.columns, out)
+    return joined.withColumn(out, text_of(html_col, article, template)).select(*pages.columns, out)
 
 
 def page_texts(spark, data_dir: str) -> DataFrame:

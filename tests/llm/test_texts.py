@@ -172,6 +172,17 @@ def test_headline_and_short_sections_stay(spark):
         i: [f"Title {i}", " ".join([f"long {i}"] * 30), f"End {i}"] for i in range(6)}
 
 
+def test_template_text_inside_the_article_goes(spark):
+    # Made-up pages; the last sentence and the line of the writer stand on all of them, the last page is there twice.
+    page = ("<body><article><h1>Title {0}</h1><p>Written for the readers of the paper by Ann{0} Lee{0}<p>In the year {0} of the "
+            "reign<p>In the end {0}<div>Read all of the news and all of the views of the day</div></article></body>")
+    rows = [(i, "http://a.example/", page.format(min(i, 12))) for i in range(14)]
+    got = page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text.split("\n\n") for r in got.collect()} == {
+        i: [f"Title {n}", f"Ann{n} Lee{n}", f"In the year {n} of the reign", f"In the end {n}"]
+        for i in range(14) for n in [min(i, 12)]}
+
+
 @pytest.mark.parametrize("name", ["right-sidebar", "no-sidebar", "comments-open", "sidebar"])
 def test_layout_names_hide_no_article(name):
     # Made-up page; the names around the article tell how the page is laid out.
