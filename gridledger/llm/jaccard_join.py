@@ -7,6 +7,8 @@ if the matrix shows a shared leading token and the sizes allow the similarity, a
 opened group only if the group's full token union covers enough of the text. Opened groups
 are solved exactly. A text's leading tokens are its rarest ones: two sets can only reach the
 similarity if those meet, so texts that share no more than common passages are never compared.
+Texts of a large group are first compared with one of them, and those it links are not compared
+with each other any more.
 
 Links are returned as connected components, so a group of copies costs one row per text and
 never all of its pairs.
@@ -30,7 +32,8 @@ from gridledger.llm.tables import cut, free_name, read, small
 COMMON_TEXTS = 3
 COMMON_KEPT = 500_000
 BATCH_SHINGLES = 6_000_000
-# Groups are split so that the members of one part hold about this many shingles.
+# Groups are split so that the members of one part hold about this many shingles, and so do the queries
+# that meet them in one task.
 GROUP_SHINGLES = 2_000_000
 
 
@@ -112,12 +115,13 @@ def _enough_shared(similarity: Fraction) -> Column:
     return F.expr(f"shared * {den * (num + den)} > least({demand[0]}, {demand[1]})")
 
 
-def solve_group(ids: np.ndarray, member: np.ndarray, sets: list[np.ndarray], similarity: Fraction
-                ) -> list[tuple[int, int]]:
+def solve_group(ids: np.ndarray, member: np.ndarray, sets: list[np.ndarray], similarity: Fraction,
+                among_members: bool = True) -> list[tuple[int, int]]:
     """Links that connect every pair of similar texts of one group, at most one per text.
 
     ``member`` marks the group's own texts; the others are queries, which are compared with
     members only and dropped first if the union of the members' tokens covers too little of them.
+    Without ``among_members``, members are compared with queries only.
     """
     num, den = similarity.numerator, similarity.denominator
     union = np.unique(np.concatenate([s for s, m in zip(sets, member) if m]))
@@ -139,7 +143,7 @@ def solve_group(ids: np.ndarray, member: np.ndarray, sets: list[np.ndarray], sim
             x = root[x]
         return x
 
-    for i in range(1, len(sets)):
+    for i in range(1 if among_members else int(own.sum()), len(sets)):
         tokens = flat[ends[i] - sizes[i]:ends[i]]
         lead = sizes[i] - -(-num * sizes[i] // den) + 1
         if np.partition(seen[tokens], lead - 1)[lead - 1] == 1:
@@ -154,15 +158,48 @@ def solve_group(ids: np.ndarray, member: np.ndarray, sets: list[np.ndarray], sim
 
 
 def _group_links(opened: DataFrame, similarity: Fraction) -> DataFrame:
-    """Solve every opened group in its own task."""
+    """Solve every opened group, each block of its queries in its own task."""
 
     def solve(table: pa.Table) -> pa.Table:
         sets = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("shingles")]
-        links = solve_group(table.column("id").to_numpy(), table.column("member").to_numpy(), sets, similarity)
+        links = solve_group(table.column("id").to_numpy(), table.column("member").to_numpy(), sets, similarity,
+                            table.column("block")[0].as_py() == 0)
         return pa.table({"a": pa.array([x[0] for x in links], pa.int64()),
                          "b": pa.array([x[1] for x in links], pa.int64())})
 
-    return opened.groupBy("grp").applyInArrow(solve, "a long, b long")
+    return opened.groupBy("grp", "block").applyInArrow(solve, "a long, b long")
+
+
+def query_blocks(met: DataFrame, shingles: int) -> DataFrame:
+    """``(id, grp, block, member)``: each group's queries in blocks of about ``shingles``, its members in every block.
+
+    ``met`` holds ``id``, ``n``, ``grp`` and ``member``, each text of a group once.
+    """
+    blocks = met.where("not member").groupBy("grp").agg(F.expr(f"ceil(sum(n) / {shingles})").alias("blocks"))
+    return met.join(small(blocks.where("blocks > 1")), "grp", "left").select("id", "grp", "member", F.explode(F.expr(
+        "if(blocks is null, array(0L), if(member, sequence(0L, blocks - 1), array(pmod(xxhash64(id, 1), blocks))))"
+    )).alias("block"))
+
+
+def _near_first(rows: DataFrame, texts: DataFrame, groups: DataFrame, words: int, similarity: Fraction) -> DataFrame:
+    """``(id, g, first)`` for texts of large groups that are similar to the first text of their group."""
+    large = cut(groups.where(f"weight > {GROUP_SHINGLES}").select("g", "first"))
+    heads = rows.join(small(large), F.col("id") == F.col("first")).groupBy("g", "first").agg(F.min("text").alias("head"))
+    pairs = rows.join(texts.select("id", "g").join(small(large.select("g")), "g"), "id").join(small(cut(heads)), "g")
+
+    def compare(batches):
+        last, head = None, None
+        for batch in batches:
+            near = []
+            for text, other in zip(batch.column(3), batch.column(4)):
+                a, b = shingle_set(text.as_py(), words), other.as_py()
+                if b != last:
+                    last, head = b, shingle_set(b, words)
+                both = len(np.intersect1d(a, head, assume_unique=True))
+                near.append(both > 0 and similarity.denominator * both >= similarity.numerator * (len(a) + len(head) - both))
+            yield pa.RecordBatch.from_arrays(batch.columns[:3], ["id", "g", "first"]).filter(pa.array(near, pa.bool_()))
+
+    return pairs.select("id", "g", "first", "text", "head").mapInArrow(compare, "id long, g long, first long").distinct()
 
 
 def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -186,28 +223,33 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     same = cut(copies.where("id <> rep").select("id", "rep").distinct())
     one_each = full.join(small(same.select("id")), "id", "left_anti")
 
-    groups = one_each.groupBy("g").agg(F.count("*").alias("texts"), F.sum("n").alias("weight"))
-    parts = (one_each.join(groups, "g")
+    groups = one_each.groupBy("g").agg(F.count("*").alias("texts"), F.sum("n").alias("weight"), F.min("id").alias("first"))
+    groups = cut(groups)
+    near = cut(_near_first(rows, one_each, groups, words, similarity))
+    parts = (one_each.join(groups.drop("first"), "g").join(small(near), ["id", "g"], "left")
              .withColumn("part", F.expr(f"pmod(xxhash64(id), ceil(weight / {GROUP_SHINGLES}))"))
-             .select("id", "n", "lead", "texts", F.xxhash64("g", "part").alias("grp")))
+             .select("id", "n", "lead", "texts", "first", F.xxhash64("g", "part", "first").alias("grp")))
     parts = cut(parts)
-    tokens = parts.select("id", "n", "grp", "texts", F.explode("lead").alias("token")).repartition("token")
-    matrix = tokens.groupBy("token", "grp", "texts").agg(
+    tokens = parts.select("id", "n", "grp", "texts", "first", F.explode("lead").alias("token")).repartition("token")
+    matrix = tokens.groupBy("token", "grp", "texts", "first").agg(
         F.min("n").alias("least"), F.max("n").alias("most"), F.count("*").alias("holders"))
     num, den = similarity.numerator, similarity.denominator
     # Of two groups the smaller one's texts are the queries, so each pair of groups meets once. A
-    # text also asks its own group, where a shared token is one that another member holds too.
+    # text also asks its own group, where a shared token is one that another member holds too. Texts
+    # linked with the same first text are connected already.
     met = tokens.alias("q").join(matrix.alias("m"), F.expr(
         "q.token = m.token and if(q.grp = m.grp, m.holders > 1, q.texts < m.texts or q.texts = m.texts and q.grp < m.grp)"
+        " and coalesce(q.first <> m.first, true)"
         f" and {den} * q.n >= {num} * m.least and {den} * m.most >= {num} * q.n"))
     asked = cut(met.groupBy("q.id", "q.n", "m.grp").agg(
         F.count("*").alias("shared"), F.min("m.least").alias("least"), F.max("m.most").alias("most"))
-        .where(_enough_shared(similarity)).select("id", "grp"))
+        .where(_enough_shared(similarity)).select("id", "n", "grp"))
     opened = asked.select("grp").distinct()
-    members = parts.select("id", "grp").join(small(opened), "grp", "left_semi")
-    places = cut(members.withColumn("member", F.lit(True)).unionByName(asked.withColumn("member", F.lit(False)))
-                 .groupBy("id", "grp").agg(F.max("member").alias("member"))
-                 .groupBy("id").agg(F.collect_list(F.struct("grp", "member")).alias("places")))
+    members = parts.select("id", "n", "grp").join(small(opened), "grp", "left_semi")
+    met = cut(members.withColumn("member", F.lit(True)).unionByName(asked.withColumn("member", F.lit(False)))
+              .groupBy("id", "grp").agg(F.max("member").alias("member"), F.max("n").alias("n")))
+    places = cut(query_blocks(met, GROUP_SHINGLES)
+                 .groupBy("id").agg(F.collect_list(F.struct("grp", "block", "member")).alias("places")))
 
     def read_sets(batches):
         for batch in batches:
@@ -216,9 +258,9 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                                              ["id", "places", "shingles"])
 
     sets = rows.join(small(places), "id").select("id", "places", "text").mapInArrow(
-        read_sets, "id long, places array<struct<grp:long,member:boolean>>, shingles binary")
+        read_sets, "id long, places array<struct<grp:long,block:long,member:boolean>>, shingles binary")
     links = _group_links(sets.select("id", "shingles", F.inline("places")), similarity)
-    found = least_reachable(links.union(same.toDF("a", "b")))
+    found = least_reachable(links.union(same.toDF("a", "b")).union(near.where("id <> first").select("id", "first")))
     sizes = signed.groupBy("id").agg(F.max("n").alias("n_shingles"))
     return sizes.join(small(found), "id", "left").select(
         "id", "n_shingles", F.coalesce("least", "id").alias("component_id"))

@@ -33,8 +33,21 @@ def near_copies(seed, words=2000):
     return texts + [" ".join(pick() for _ in range(60)) for _ in range(20)] + texts[:6]
 
 
-@pytest.mark.parametrize("words, similarity", [(3, "9/10"), (5, "4/5")])
-def test_components_match_all_pairs(spark, words, similarity):
+def test_queries_of_a_group_meet_its_members_in_blocks(spark):
+    met = spark.createDataFrame([(i, 10, 7, i < 5) for i in range(405)] + [(1, 10, 8, True)],
+                                "id long, n long, grp long, member boolean")
+    tasks = {}
+    for r in jaccard_join.query_blocks(met, 500).collect():
+        tasks.setdefault((r.grp, r.block), {True: [], False: []})[r.member].append(r.id)
+    assert tasks.pop((8, 0)) == {True: [1], False: []}
+    assert len(tasks) == 8 and all(sorted(t[True]) == list(range(5)) and len(t[False]) < 100 for t in tasks.values())
+    assert sorted(i for t in tasks.values() for i in t[False]) == list(range(5, 405))
+
+
+@pytest.mark.parametrize("words, similarity, shingles", [(3, "9/10", None), (5, "4/5", None), (3, "9/10", 300), (5, "4/5", 300)])
+def test_components_match_all_pairs(spark, monkeypatch, words, similarity, shingles):
+    if shingles:
+        monkeypatch.setattr(jaccard_join, "GROUP_SHINGLES", shingles)
     texts = near_copies(3) + [None, "", " \n", "two words", "Two  WORDS", "other words"]
     sets, root = [shingle_set(t, words) for t in texts], list(range(len(texts)))
     for i, a in enumerate(sets):
