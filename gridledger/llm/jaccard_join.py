@@ -220,8 +220,9 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     classes = cut(full.groupBy("k1", "k2", "n").agg(F.min("id").alias("rep"), F.count("*").alias("copies")))
     copied = classes.where("copies > 1")
     copies = full.select("id", "k1", "k2", "n").join(small(copied.select("k1", "k2", "n", "rep")), ["k1", "k2", "n"])
-    same = cut(copies.where("id <> rep").select("id", "rep").distinct())
-    one_each = full.join(small(same.select("id")), "id", "left_anti")
+    same = cut(copies.where("id <> rep").select("id", "k1", "k2", "n", "rep").distinct())
+    # An id may have other texts than the copied one, and those go on.
+    one_each = full.join(small(same.drop("rep")), ["id", "k1", "k2", "n"], "left_anti")
 
     groups = one_each.groupBy("g").agg(F.count("*").alias("texts"), F.sum("n").alias("weight"), F.min("id").alias("first"))
     groups = cut(groups)
@@ -260,7 +261,7 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     sets = rows.join(small(places), "id").select("id", "places", "text").mapInArrow(
         read_sets, "id long, places array<struct<grp:long,block:long,member:boolean>>, shingles binary")
     links = _group_links(sets.select("id", "shingles", F.inline("places")), similarity)
-    found = least_reachable(links.union(same.toDF("a", "b")).union(near.where("id <> first").select("id", "first")))
+    found = least_reachable(links.union(same.select("id", "rep")).union(near.where("id <> first").select("id", "first")))
     sizes = signed.groupBy("id").agg(F.max("n").alias("n_shingles"))
     return sizes.join(small(found), "id", "left").select(
         "id", "n_shingles", F.coalesce("least", "id").alias("component_id"))
@@ -275,11 +276,18 @@ def near_duplicate_documents(spark, data_dir: str) -> DataFrame:
 def keep_first_of_near_duplicates(spark, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents without near duplicates: each component keeps its least ``doc_id``, once.
 
-    Uses five-word shingles and a similarity of 0.8. Documents without an id or without words
-    have no duplicates and all stay.
+    Uses five-word shingles and a similarity of 0.8. Documents without words are only duplicates
+    of rows with the same id, and those without an id all stay. Of the rows of one id, the one
+    with the least text stays.
     """
     found = similar_components(docs)
     other = free_name(docs, "extra_id")
     gone = found.where("id <> component_id").select(F.col("id").alias(other))
     kept = docs.join(small(cut(gone)), F.col("doc_id") == F.col(other), "left_anti")
-    return kept
+    # Only rows of repeated ids are shuffled.
+    repeated = small(cut(docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
+                         .select(F.col("doc_id").alias(other))))
+    again = F.col("doc_id") == F.col(other)
+    first = kept.join(repeated, again, "left_semi").groupBy("doc_id").agg(
+        F.min_by(F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("row")).select("row.*")
+    return kept.join(repeated, again, "left_anti").unionByName(first)

@@ -69,6 +69,16 @@ def test_one_of_each_group_stays(spark):
     assert kept.columns == docs.columns
 
 
+def test_repeated_ids_stay_once_and_link_all_their_texts(spark):
+    # Made-up rows: 1 is there twice, and 2 has a copy of the text of 1 and one of the text of 3.
+    texts = ["a b c d e f g", "h i j k l m n", "o p q r s t u"]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[0]), (2, texts[1] + " x y z v w 1 2 3 a b c d e f g h i j"),
+            (3, texts[1] + " x y z v w 1 2 3 a b c d e f g h i j k"), (4, texts[2]), (4, texts[2]), (5, None), (5, None)]
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], SCHEMA)
+    kept = jaccard_join.keep_first_of_near_duplicates(spark, docs, "")
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, texts[0]), (4, texts[2]), (5, None)]
+
+
 def test_repeated_bytes_match_brute_force(spark):
     rng = random.Random(5)
     passage = "".join(rng.choice("abcdé ") for _ in range(70))
