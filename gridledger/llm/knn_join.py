@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.llm.tables import cut, read
-from gridledger.llm.vectors import DATA_PART, QUERY_BLOCK, best_per_query, matrix, spread, usable
+from gridledger.llm.vectors import DATA_PART, QUERY_BLOCK, best_per_query, matrix, spread, usable, whole_products
 
 MOST_PIVOTS = 512
 QUERIES_PER_PIVOT = 256
@@ -56,14 +56,18 @@ def top_scores(queries: pa.Table, data: pa.Table, width: int, k: int) -> pa.Tabl
     best = []
     for start in range(0, len(others), 8192):
         part, part_ids = x[start:start + 8192], others[start:start + 8192]
-        # Scores and places in one number: the higher score first, then the smaller id.
-        key = (q @ part.T).astype(np.int64) * 8192 + np.arange(8191, 8191 - len(part_ids), -1)
-        key[ids[:, None] == part_ids] = np.iinfo(np.int64).min
+        scores = whole_products(q, part)
+        itself, least = ids[:, None] == part_ids, np.iinfo(np.int64).min
+        scores[itself] = least
+        # All that reach the k-th highest score, then the first k of them in the order of ids.
         top = min(k, len(part_ids))
-        at = np.argpartition(key, len(part_ids) - top, axis=1)[:, len(part_ids) - top:]
-        kept = np.take_along_axis(key, at, 1)
-        row, col = np.nonzero(kept != np.iinfo(np.int64).min)
-        best.append((ids[row], part_ids[at[row, col]], kept[row, col] // 8192))
+        bar = np.partition(scores, len(part_ids) - top, axis=1)[:, len(part_ids) - top]
+        row, col = np.nonzero((scores >= bar[:, None]) & ~itself)
+        found = scores[row, col]
+        ranked = np.lexsort((col, -found, row))
+        row, col, found = row[ranked], col[ranked], found[ranked]
+        kept = np.arange(len(row)) - np.searchsorted(row, row) < k
+        best.append((ids[row[kept]], part_ids[col[kept]], found[kept]))
     columns = [np.concatenate(c) for c in zip(*best)] if best else [np.zeros(0, np.int64)] * 3
     return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 

@@ -12,11 +12,15 @@ QUERY_BLOCK = 1_024
 DATA_PART = 32_768
 
 
-def usable(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """``(vec_id, vec)`` of the rows with an id and a vector of finite numbers; repeated rows count once."""
+def usable(table: DataFrame, id_col: str, vector_col: str, *also: str) -> DataFrame:
+    """``(vec_id, vec)`` of the rows with an id and a vector of finite numbers; repeated rows count once.
+
+    Columns named in ``also`` are kept.
+    """
     finite = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return (table.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & finite)
-            .select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vec"))
+            .select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vec"),
+                    *also)
             .dropDuplicates(["vec_id"]))
 
 
@@ -30,6 +34,13 @@ def matrix(column, width: int) -> np.ndarray:
     return out
 
 
+def whole_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inner products of rows of whole numbers as 64-bit integers, exact also beyond what doubles hold."""
+    if a.shape[-1] * np.abs(a).max(initial=0) * np.abs(b).max(initial=0) < 2 ** 53:
+        return (a @ b.T).astype(np.int64)
+    return a.astype(np.int64) @ b.astype(np.int64).T
+
+
 def spread(key: str, parts: Column | int, seed: int) -> Column:
     """One of ``parts`` numbers from 0, even over the values of a column."""
     return F.pmod(F.xxhash64(key, F.lit(seed)), parts).cast("int")
