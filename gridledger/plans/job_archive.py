@@ -3,7 +3,8 @@
 The archive is Parquet partitioned by ``ind``, the UTC date of a job's ``statechangetime``,
 with one row per ``(ind, job_id)`` holding the full 117-field job record, the 20 ``js_*``
 state-summary fields and ``child_ids``. Enrichment always targets a job's newest copy
-(greatest ``ind``). Every update rewrites only the partitions it touches.
+(greatest ``ind``). Every update rewrites only the partitions it touches, and enrichment only its own
+narrow layer of the archive.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import logging
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -26,17 +27,16 @@ from gridledger.plans.records import JOB_RECORD_SUMMARY
 from gridledger.schemas import DURATION_COLUMNS, SUMMARY_COLUMNS, schema_of
 from gridledger.session import run_dir
 from gridledger.operators.lifecycle import merged_summary_exprs
-from gridledger.sinks.archive import bulk_actions, patch, read_archive, stage, upsert, write_bulk_file
+from gridledger.sinks.archive import bulk_actions, layer_field, patch, read_archive, stage, upsert, write_bulk_file
 from gridledger.sources.tables import (as_datetime, extract_jobs, extract_retry_links, extract_status_log, load,
                                        ts_lit)
 
 log = logging.getLogger(__name__)
 
 JOB_ORDER = ["statechangetime", "modificationtime"]
-SUMMARY_FIELDS = [StructField("js_start", StringType()), StructField("js_end", StringType()),
-                  StructField("js_path", StringType()), StructField("js_first_state_time", TimestampType()),
-                  StructField("js_last_state_time", TimestampType()),
-                  *[StructField(c, DoubleType()) for c in DURATION_COLUMNS]]
+_SUMMARY_TYPES = {"js_start": StringType(), "js_end": StringType(), "js_path": StringType(),
+                  "js_first_state_time": TimestampType(), "js_last_state_time": TimestampType(),
+                  **{c: DoubleType() for c in DURATION_COLUMNS}}
 ENRICHMENT_FIELDS = [*SUMMARY_COLUMNS, "child_ids"]
 
 
@@ -47,8 +47,8 @@ def job_archive_schema(spark: SparkSession) -> StructType:
     """Job record fields, then the state summary, ``child_ids`` and the partition column."""
     if not _SCHEMA:
         record = build_job_records(spark.createDataFrame([], schema_of("archived_jobs"))).schema
-        _SCHEMA.append(StructType([*record.fields, *SUMMARY_FIELDS, StructField("child_ids", ArrayType(LongType())),
-                                   StructField("ind", StringType())]))
+        _SCHEMA.append(StructType([*record.fields, *[layer_field(c, t, "status") for c, t in _SUMMARY_TYPES.items()],
+                                   layer_field("child_ids", ArrayType(LongType()), "retries"), StructField("ind", StringType())]))
     return _SCHEMA[0]
 
 
@@ -76,13 +76,12 @@ def ingest_jobs(spark: SparkSession, jobs: DataFrame, archive: str, start, end,
     over several hours labels each row with its own hourly window, which gives the same
     archive as running the hours one by one in order. Returns counts and partitions.
     """
-    stage = run_dir(spark, "jobs-batch")
-    extract_jobs(jobs, start, end, closed="left").write.mode("overwrite").parquet(stage)
-    batch = spark.read.schema(schema_of("archived_jobs")).parquet(stage)
-    rows = archive_rows(batch)
+    seen = Observation()
+    batch = extract_jobs(jobs, start, end, closed="left").observe(seen, F.count(F.lit(1)).alias("rows"))
+    rows = archive_rows(stage(spark, batch, "jobs", None))
     keep = ENRICHMENT_FIELDS if keep_enrichment else None
     written = upsert(spark, archive, rows, "job_id", JOB_ORDER, job_archive_schema(spark), keep_fields=keep)
-    stats = {"rows_read": batch.count(), "rows_written": written["rows"], "partitions": written["partitions"]}
+    stats = {"rows_read": seen.get["rows"], "rows_written": written["rows"], "partitions": written["partitions"]}
     log.info("job ingest %s..%s: %s", start, end, stats)
     return stats
 
@@ -122,7 +121,7 @@ def build_job_archive(spark: SparkSession, data_dir: str) -> tuple[str, DataFram
 
 
 def _archive_columns(spark, archive, *cols) -> DataFrame:
-    return read_archive(spark, archive, job_archive_schema(spark)).selectExpr("ind", "job_id", *cols)
+    return read_archive(spark, archive, job_archive_schema(spark), columns=["ind", "job_id", *cols])
 
 
 # -- status enrichment ------------------------------------------------------------------
@@ -170,13 +169,10 @@ def merge_status(spark: SparkSession, archive: str, events: DataFrame, targets:
     redo = f"o_js_start IS NOT NULL AND NOT {in_order}" if trust_missing else f"NOT {in_order}"
     patches = pairs.where(f"NOT ({redo})").selectExpr("ind", "job_id", *merged_summary_exprs(credit_gap))
     redo_ids = pairs.where(redo).select("ind", "job_id")
-    staged = True
     if redo_ids.limit(1).count():
-        staged = False
         redone = lc.status_summary(jobs_in_batch(history(redo_ids), redo_ids.select("job_id")))
         patches = patches.unionByName(redone.join(redo_ids, "job_id").select("ind", "job_id", *SUMMARY_COLUMNS))
-    return patch(spark, archive, patches, "job_id", SUMMARY_COLUMNS, job_archive_schema(spark), write_nulls=True,
-                 already_staged=staged)
+    return patch(spark, archive, patches, "job_id", SUMMARY_COLUMNS, job_archive_schema(spark), write_nulls=True)
 
 
 def backfill_status(spark: SparkSession, status_log: DataFrame, archive: str, first_day, end_day) -> dict:

@@ -22,7 +22,7 @@ from gridledger.operators.records import task_records as build_task_records
 from gridledger.plans.params import midpoint_day, time_bounds
 from gridledger.schemas import TASK_MILLIS_COLUMNS, schema_of
 from gridledger.session import run_dir
-from gridledger.sinks.archive import patch, read_archive, upsert
+from gridledger.sinks.archive import layer_field, patch, read_archive, upsert
 from gridledger.sources.tables import extract_task_formats, extract_tasks, load
 
 log = logging.getLogger(__name__)
@@ -36,8 +36,8 @@ def task_archive_schema(spark: SparkSession) -> StructType:
     """Task record columns, then the output formats with their stamp, and the partition column."""
     if not _SCHEMA:
         record = build_task_records(spark.createDataFrame([], schema_of("task_snapshots"))).schema
-        _SCHEMA.append(StructType([*record.fields, StructField("output_formats", ArrayType(StringType())),
-                                   StructField("formats_tstamp", TimestampType()), StructField("ind", StringType())]))
+        _SCHEMA.append(StructType([*record.fields, layer_field("output_formats", ArrayType(StringType()), "formats"),
+                                   layer_field("formats_tstamp", TimestampType(), "formats"), StructField("ind", StringType())]))
     return _SCHEMA[0]
 
 

@@ -7,25 +7,46 @@ dynamic partition overwrite, which puts the new files in place once all are writ
 other partition keeps its files. The merge itself is a pure DataFrame function, so a table
 format with ``MERGE`` could take over the write without changing results.
 
+Fields that later jobs add to stored records live in layers: narrow tables with the same
+partitions and keys, under ``_enrichment`` in the archive's folder. The schema names each such
+field's layer (:func:`layer_field`) and starts with the key. A patch rewrites only its layer, a read joins
+the layers whose fields it asks for, and :func:`fold` moves settled layers into the records.
+
 The overwrite assumes one writer per archive and is not atomic across partitions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 from pyspark.errors import AnalysisException
 
 from gridledger.operators.current import latest_rows
 from gridledger.session import run_dir
 
 
-def read_archive(spark: SparkSession, path: str, schema: StructType, partitions=None) -> DataFrame:
-    """All rows of an archive (or of the listed partitions); an absent archive reads as empty.
+def layer_field(name: str, data_type: DataType, layer: str) -> StructField:
+    """A field of an archive schema that is kept apart from the records, in the named layer."""
+    return StructField(name, data_type, True, {"layer": layer})
 
-    A filter on ``ind`` prunes partitions, so only the listed folders are opened.
-    """
+
+def layers_of(schema: StructType, columns=None) -> dict[str, list[StructField]]:
+    """The layers of a schema with their fields; only those with one of ``columns`` if given."""
+    layers: dict[str, list[StructField]] = {}
+    for f in schema.fields:
+        if "layer" in f.metadata:
+            layers.setdefault(f.metadata["layer"], []).append(f)
+    return {layer: fields for layer, fields in layers.items()
+            if columns is None or any(f.name in columns for f in fields)}
+
+
+def _layer(path: str, layer: str) -> str:
+    return f"{path}/_enrichment/{layer}"
+
+
+def _stored(spark: SparkSession, path: str, schema: StructType, partitions=None) -> DataFrame:
+    """The rows of one partitioned folder (or of the listed partitions); an absent folder reads as empty."""
     try:
         df = spark.read.schema(schema).parquet(path)
     except AnalysisException as problem:
@@ -37,6 +58,29 @@ def read_archive(spark: SparkSession, path: str, schema: StructType, partitions=
     return df
 
 
+def _stored_layer(spark: SparkSession, path: str, schema: StructType, layer: str, partitions=None) -> DataFrame:
+    fields = [schema[0], *layers_of(schema)[layer], schema["ind"]]
+    return _stored(spark, _layer(path, layer), StructType(fields), partitions).where(F.col(schema[0].name).isNotNull())
+
+
+def read_archive(spark: SparkSession, path: str, schema: StructType, partitions=None, columns=None) -> DataFrame:
+    """All rows of an archive (or of the listed partitions); an absent archive reads as empty.
+
+    A filter on ``ind`` prunes partitions, so only the listed folders are opened. With ``columns``, only the layers
+    that hold one of them are joined. A key's row in a layer overrules what was folded into its record, nulls included.
+    """
+    columns, keys = list(columns or schema.fieldNames()), ["ind", schema[0].name]
+    df = _stored(spark, path, schema, partitions)
+    for layer, fields in layers_of(schema, columns).items():
+        names = [f.name for f in fields if f.name in columns]
+        newer = _stored_layer(spark, path, schema, layer, partitions).select(
+            *keys, *[F.col(c).alias(f"_new_{c}") for c in names], F.lit(True).alias("_hit"))
+        df = df.join(newer, keys, "left").select(*[
+            F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in names else F.col(c)
+            for c in dict.fromkeys([*keys, *columns])])
+    return df.select(*columns)
+
+
 def align(df: DataFrame, schema: StructType) -> DataFrame:
     """Columns in schema order; columns the frame lacks become typed nulls."""
     have = set(df.columns)
@@ -49,16 +93,17 @@ def touched_partitions(batch: DataFrame) -> list[str]:
     return sorted(r[0] for r in batch.select("ind").distinct().collect() if r[0] is not None)
 
 
-def partition_counts(batch: DataFrame) -> tuple[list[str], int]:
-    """Touched partitions and the batch's row count, from one small aggregation."""
-    counts = batch.groupBy("ind").count().collect()
-    return sorted(r[0] for r in counts if r[0] is not None), sum(r[1] for r in counts)
-
-
 def _keys(key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
+def _match(rows: DataFrame, others: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A join on keys that may be null, which match each other; the keys of ``rows`` are returned."""
+    renamed = others.withColumnsRenamed({c: f"_{c}_" for c in keys})
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}_")) for c in keys]
+    return rows.join(renamed, same, how).drop(*[f"_{c}_" for c in keys])
+
+
 def _replace_partitions(path: str, merged: DataFrame, key) -> None:
     """Write merged rows over their partitions, which the merge itself may read."""
     # Rebalancing on ind lets adaptive execution split a hot partition into several files
@@ -81,61 +126,96 @@ def stage(spark: SparkSession, df: DataFrame, label: str, partition: str | None
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stage_counted(spark: SparkSession, df: DataFrame, label: str) -> tuple[DataFrame, list[str], int]:
+    """A staged frame with its partitions and row count, both observed while it is written."""
+    seen = Observation()
+    staged = stage(spark, df.observe(seen, F.count(F.lit(1)).alias("rows"), F.collect_set("ind").alias("parts")), label)
+    return staged, sorted(seen.get["parts"]), seen.get["rows"]
+
+
 def upsert(spark: SparkSession, path: str, batch: DataFrame, key: str | list[str], order: list[Column | str],
            schema: StructType, keep_fields: list[str] | None = None) -> dict:
     """Insert or wholly replace rows by ``(ind, key)``.
 
     Among a stored row and the batch rows of one key, the greatest ``order`` wins and the
-    batch wins ties, so replaying a batch changes nothing. A replaced row loses fields the
+    batch wins ties, so replaying a batch changes nothing. Only keys of the batch compete, by their
+    ``order`` columns; every other stored row is passed on as it is. A replaced row loses fields the
     batch does not carry (such as enrichment) unless they are listed in ``keep_fields``,
     which carries the stored values over. Returns the rows written and partitions touched.
     """
-    staged = stage(spark, align(batch, schema), "batch")
-    parts, rows = partition_counts(staged)
+    keys, order = ["ind", *_keys(key)], [*order, F.lit(0)]
+    staged, parts, rows = stage_counted(spark, latest_rows(align(batch, schema), keys, order), "batch")
     if not parts:
         return {"rows": 0, "partitions": parts}
-    stored = read_archive(spark, path, schema, parts)
-    candidates = (stored.withColumn("_from_batch", F.lit(0))
-                  .unionByName(staged.withColumn("_from_batch", F.lit(1))))
-    merged = latest_rows(candidates, ["ind", *_keys(key)], [*order, "_from_batch"]).drop("_from_batch")
+    stored, rank = _stored(spark, path, schema, parts), F.struct(*order)
+    rivals = stored.select(*keys, rank.alias("_stored"))
+    winners = stage(spark, _match(staged.select(*keys, rank.alias("_rank")), rivals, keys, "left").where(
+        F.col("_stored").isNull() | (F.col("_rank") >= F.col("_stored"))).select(*keys), "winners", None)
+    new = _match(staged, winners, keys, "left_semi")
     if keep_fields:
-        old = stored.select("ind", *_keys(key), *[F.col(c).alias(f"_old_{c}") for c in keep_fields])
-        merged = merged.join(old, ["ind", *_keys(key)], "left").select(
-            *[F.coalesce(F.col(c), F.col(f"_old_{c}")).alias(c) if c in keep_fields else F.col(c)
-              for c in merged.columns])
-    _replace_partitions(path, align(merged, schema), key)
+        old = stored.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in keep_fields])
+        new = _match(new, old, keys, "left").select(
+            *[F.coalesce(F.col(c), F.col(f"_old_{c}")).alias(c) if c in keep_fields else F.col(c) for c in new.columns])
+    _replace_partitions(path, _match(stored, winners, keys, "left_anti").unionByName(align(new, schema)), key)
+    for layer, fields in layers_of(schema).items():
+        if not keep_fields or not {f.name for f in fields} <= set(keep_fields):
+            _forget(spark, path, schema, layer, winners, parts)
     return {"rows": rows, "partitions": parts}
 
 
+def _forget(spark: SparkSession, path: str, schema: StructType, layer: str, gone: DataFrame, parts: list[str]) -> None:
+    """Remove keys from a layer; only partitions that hold one of them are rewritten."""
+    keys = ["ind", schema[0].name]
+    held = _stored_layer(spark, path, schema, layer, parts)
+    hit = touched_partitions(held.join(gone, keys, "left_semi"))
+    if hit:
+        rest = held.where(F.col("ind").isin(hit)).join(gone, keys, "left_anti")
+        _replace_partitions(_layer(path, layer), rest.unionByName(_markers(spark, rest.schema, hit)), keys[1])
+
+
+def _markers(spark: SparkSession, schema: StructType, parts: list[str]) -> DataFrame:
+    """One row without a key per partition: an overwrite skips partitions it gets no row for."""
+    return align(spark.createDataFrame([(p,) for p in parts], "ind string"), schema)
+
+
 def patch(spark: SparkSession, path: str, patches: DataFrame, key: str, fields: list[str], schema: StructType,
-          write_nulls: bool = False, already_staged: bool = False) -> dict:
+          write_nulls: bool = False) -> dict:
     """Set ``fields`` on existing rows matched by ``(ind, key)``; nothing is inserted.
 
+    All ``fields`` belong to one layer, and only that layer is written; the records keep their files.
     By default a null in the patch keeps the stored value (a sparse update). With
     ``write_nulls`` every listed field is replaced, which clears stale values when a
-    summary is recomputed. ``already_staged`` skips staging for patches that are read from
-    a staged copy already. Returns the patches applied and partitions touched.
+    summary is recomputed. Returns the patches applied and partitions touched.
     """
-    staged = patches.select("ind", key, *fields)
-    if not already_staged:
-        staged = stage(spark, staged, "patch")
-    parts, rows = partition_counts(staged)
+    (layer, layer_fields), = layers_of(schema, fields).items()
+    names, keys = [f.name for f in layer_fields], ["ind", key]
+    staged, parts, _ = stage_counted(spark, patches.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in fields]), "patch")
     if not parts:
         return {"rows": 0, "partitions": parts}
-    stored = read_archive(spark, path, schema, parts)
-    p = staged.selectExpr("ind", key, *[f"`{c}` AS `_new_{c}`" for c in fields], "true AS _hit")
-    j = stored.join(p, ["ind", key], "left")
-    cols = []
-    for f in schema.fields:
-        c = f.name
-        if c in fields:
-            value = (f"CASE WHEN _hit THEN `_new_{c}` ELSE `{c}` END" if write_nulls
-                     else f"coalesce(`_new_{c}`, `{c}`)")
-            cols.append(f"CAST({value} AS {f.dataType.simpleString()}) AS `{c}`")
-        else:
-            cols.append(f"`{c}`")
-    _replace_partitions(path, j.selectExpr(*cols), key)
-    return {"rows": rows, "partitions": parts}
+    # Fields that stay need their stored values; where all are replaced, only the keys are looked up.
+    kept = names if not write_nulls else [c for c in names if c not in fields]
+    known = read_archive(spark, path, schema, parts, [*keys, *kept])
+    value = {c: f"`_new_{c}`" if write_nulls else f"coalesce(`_new_{c}`, `{c}`)" for c in fields}
+    patched, hit, rows = stage_counted(spark, known.join(staged, keys).selectExpr(
+        *[f"CAST({value.get(f.name, f'`{f.name}`')} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in layer_fields],
+        f"`{key}`", "ind"), "patched")
+    if hit:
+        rest = _stored_layer(spark, path, schema, layer, hit).join(patched, keys, "left_anti")
+        _replace_partitions(_layer(path, layer), rest.unionByName(patched), key)
+    return {"rows": rows, "partitions": hit}
+
+
+def fold(spark: SparkSession, path: str, schema: StructType, partitions: list[str]) -> None:
+    """Move the layers of the listed partitions into the records, so that reading them needs no join.
+
+    The archive reads the same before, during and after it. Worth it for partitions that are no longer patched daily.
+    """
+    _replace_partitions(path, read_archive(spark, path, schema, partitions), schema[0].name)
+    for layer in layers_of(schema):
+        held = _stored_layer(spark, path, schema, layer, partitions)
+        hit = touched_partitions(held)
+        if hit:
+            _replace_partitions(_layer(path, layer), _markers(spark, held.schema, hit), schema[0].name)
 
 
 def bulk_actions(df: DataFrame, key: str, prefix: str, op: str = "update", fields: list[str] | None = None,
