@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridledger.functions.formats import format_list
 from gridledger.operators.current import latest_copy
+from gridledger.session import LISTED_KEYS
 
 
 def only_retries(links: DataFrame) -> DataFrame:
@@ -37,6 +38,18 @@ def scan_key_range(archive: DataFrame, batch: DataFrame, key: str, archive_key:
     return archive.where(F.col(archive_key or key).between(F.lit(lo), F.lit(hi)))
 
 
+def scan_keys(archive: DataFrame, batch: DataFrame, key: str, stats: dict) -> DataFrame:
+    """Archive rows that may hold a key of the batch, whose :func:`slice_stats` are given.
+
+    A batch of few keys is looked up key by key: the archive's Bloom filters then skip row groups that lack
+    them, even inside the key range. A larger one is looked up by its key range.
+    """
+    if not 0 < stats["keys_read"] <= LISTED_KEYS:
+        return key_range(archive, key, stats)
+    keys = [r[0] for r in batch.select(key).where(F.col(key).isNotNull()).distinct().collect()]
+    return archive.where(F.col(key).isin(keys))
+
+
 def slice_stats(batch: DataFrame, key: str) -> dict:
     """Rows, distinct keys and the key range of a batch, in one aggregation."""
     row = batch.agg(F.count(F.lit(1)).alias("rows_read"), F.countDistinct(key).alias("keys_read"),

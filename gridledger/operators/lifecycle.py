@@ -182,6 +182,25 @@ def merge_overlapping_summaries(parts: DataFrame, key: str = KEY) -> DataFrame:
     return g.select(*cols)
 
 
+def segment_summaries(events: DataFrame, segment: str = "1 day", key: str = KEY) -> DataFrame:
+    """Per job and time segment, the summary of its events there and of the first one after them.
+
+    Both the window and the aggregation work on ``(job, segment)``, so that a job with very many events is
+    spread over many tasks.
+    """
+    events = events.select(key, "event_time", "jobstatus", F.window("event_time", segment)["start"].alias("segment"))
+    firsts = events.groupBy(key, "segment").agg(F.min(F.struct("event_time", "jobstatus")).alias("first"))
+    before = F.lag("segment").over(Window.partitionBy(key).orderBy("segment"))
+    shared = firsts.select(key, "first.*", before.alias("segment")).where(F.col("segment").isNotNull())
+    parts = events.unionByName(shared).withColumn("part", F.struct(key, "segment"))
+    return status_summary(parts, "part").select("part.*", *SUMMARY_COLUMNS)
+
+
+def segmented_summary(events: DataFrame, segment: str = "1 day", key: str = KEY) -> DataFrame:
+    """As :func:`status_summary`, from summaries of time segments: for logs in which one job holds much of the events."""
+    return merge_overlapping_summaries(segment_summaries(events, segment, key), key)
+
+
 def slice_events(events: DataFrame, start=None, end=None) -> DataFrame:
     """Events with ``start <= event_time < end`` (either bound may be open)."""
     cond = F.lit(True)
@@ -206,5 +225,5 @@ def overlapping_parts(events: DataFrame, cut, key: str = KEY) -> DataFrame:
 __all__ = [
     "status_events", "state_intervals", "ordered_history", "state_path", "state_endpoints",
     "state_durations", "status_summary", "boundary_gaps",
-    "merge_summaries", "merge_overlapping_summaries", "slice_events", "overlapping_parts", "STATE_CODES",
+    "merge_summaries", "merge_overlapping_summaries", "segment_summaries", "segmented_summary", "slice_events", "overlapping_parts", "STATE_CODES",
 ]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import ArrayType, DataType, StructType, TimestampType
 
 from gridledger.functions.durations import DURATION_FIELDS, duration_columns
 from gridledger.functions.jobtext import METRICS_FIELDS, PILOT_TIMING_FIELDS, job_metrics_columns, pilot_timing_columns
@@ -22,6 +22,9 @@ JOB_RENAMES = {
     "raterbytes": "IObytesReadRate", "ratewbytes": "IObytesWriteRate",
 }
 
+# The most epoch milliseconds, before or after 1970, that a timestamp can hold.
+MOST_MILLIS = (2 ** 63 - 1) // 1000
+
 # Field order of the job record; derived fields sit where the record places them.
 JOB_RECORD_FIELDS = [
     "job_id", "jobdefinitionid", "schedulerid", "pilotid", "creationtime", "creationhost", "modificationtime",
@@ -46,24 +49,34 @@ JOB_RECORD_FIELDS = [
 ]
 
 
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
+def _typed(value: Column, have: str, want: DataType) -> Column:
+    """A value as another type, null if it does not fit. Whole numbers, also as text, become times as epoch milliseconds."""
+    if isinstance(want, TimestampType) and have in ("int", "bigint", "string"):
+        millis = value.try_cast("bigint")
+        time = F.when(millis.between(-MOST_MILLIS, MOST_MILLIS), millis_to_timestamp(millis))
+        return time if have != "string" else F.when(millis.isNull(), value.try_cast(want)).otherwise(time)
+    if isinstance(want, ArrayType) and have == "string":
+        return F.coalesce(F.from_json(value, want), F.array(value))
+    return value.try_cast(want)
+
+
+def conform(df: DataFrame, schema: StructType, failures: str | None = None) -> DataFrame:
     """Select and type columns to a target schema; a missing column becomes a typed null.
 
     Whole numbers become timestamps as epoch milliseconds. Values that do not fit the target
-    type become null instead of failing the batch.
+    type become null instead of failing the batch. With ``failures``, a column of that name lists
+    the fields of which this happened, in ascending order.
     """
-    have = {c.lower(): c for c in df.columns}
-    types = dict(df.dtypes)
-    cols = []
+    have, types = {c.lower(): c for c in df.columns}, dict(df.dtypes)
+    cols, lost = [], []
     for field in schema.fields:
         src = have.get(field.name.lower())
-        if src is None:
-            value = F.lit(None).cast(field.dataType)
-        elif isinstance(field.dataType, TimestampType) and types[src] in ("int", "bigint"):
-            value = millis_to_timestamp(src)
-        else:
-            value = F.col(src).try_cast(field.dataType)
+        value = F.lit(None).cast(field.dataType) if src is None else _typed(F.col(src), types[src], field.dataType)
         cols.append(value.alias(field.name))
+        if src is not None:
+            lost.append(F.when(F.col(src).isNotNull() & value.isNull(), F.lit(field.name)))
+    if failures is not None:
+        cols.append(F.array_sort(F.array_compact(F.array(*lost))).alias(failures))
     return df.select(*cols)
 
 

@@ -19,11 +19,12 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, Struc
 from gridledger.functions.times import parse_text_time
 from gridledger.operators import lifecycle as lc
 from gridledger.operators.current import latest_copy, latest_rows
-from gridledger.operators.enrich import (child_ids, jobs_in_batch, key_range, locate_targets, not_finished,
-                                         only_retries, scan_key_range, slice_stats, unmatched_keys)
+from gridledger.operators.enrich import (child_ids, jobs_in_batch, locate_targets, not_finished, only_retries,
+                                         scan_key_range, scan_keys, slice_stats, unmatched_keys)
 from gridledger.operators.records import job_records as build_job_records
 from gridledger.plans.params import day_range, time_bounds
 from gridledger.plans.records import JOB_RECORD_SUMMARY
+from gridledger.plans.status import JOB_STATUS_SUMMARY_SQL
 from gridledger.schemas import DURATION_COLUMNS, SUMMARY_COLUMNS, schema_of
 from gridledger.session import run_dir
 from gridledger.operators.lifecycle import merged_summary_exprs
@@ -142,7 +143,7 @@ def enrich_status_day(spark: SparkSession, status_log: DataFrame, archive: str,
     read = slice_stats(day_events, "job_id")
     if not read["rows_read"]:
         return {**read, "keys_matched": 0, "keys_unmatched": 0, "partitions": []}
-    stored = key_range(_archive_columns(spark, archive, *SUMMARY_COLUMNS), "job_id", read)
+    stored = scan_keys(_archive_columns(spark, archive, *SUMMARY_COLUMNS), day_events, "job_id", read)
     targets = locate_targets(day_events.select("job_id"), stored)
     done = merge_status(spark, archive, day_events, targets,
                         lambda _: lc.slice_events(lc.status_events(status_log), end=ts_lit(d1)), credit_gap)
@@ -180,9 +181,12 @@ def backfill_status(spark: SparkSession, status_log: DataFrame, archive: str, fi
     from its full log up to ``end_day``, replacing stored fields (nulls included)."""
     d1, d2 = as_datetime(first_day), as_datetime(end_day)
     touched = lc.status_events(extract_status_log(status_log, d1, d2, closed="left")).select("job_id").distinct()
-    stored = scan_key_range(_archive_columns(spark, archive), touched, "job_id")
-    targets = locate_targets(touched, stored)
-    history = lc.slice_events(lc.status_events(status_log), end=ts_lit(d2))
+    return summarise_again(spark, archive, touched, lc.slice_events(lc.status_events(status_log), end=ts_lit(d2)))
+
+
+def summarise_again(spark: SparkSession, archive: str, touched: DataFrame, history: DataFrame) -> dict:
+    """Replace the stored summary of every archived job among ``touched`` by that of all its events in ``history``."""
+    targets = locate_targets(touched, scan_key_range(_archive_columns(spark, archive), touched, "job_id"))
     summaries = lc.status_summary(jobs_in_batch(history, targets.select("job_id")))
     patches = summaries.join(targets.select("ind", "job_id"), "job_id")
     return patch(spark, archive, patches, "job_id", SUMMARY_COLUMNS, job_archive_schema(spark), write_nulls=True)
@@ -240,8 +244,8 @@ def apply_retry_links(spark: SparkSession, links: DataFrame, archive: str, accum
     read = slice_stats(batch, "old_job_id")
     if not read["rows_read"]:
         return {**read, "parents_patched": 0, "parents_unmatched": 0, "partitions": []}
-    stored = key_range(_archive_columns(spark, archive, "jobstatus", "child_ids"), "job_id", read)
     parents = batch.select(F.col("old_job_id").alias("job_id"))
+    stored = scan_keys(_archive_columns(spark, archive, "jobstatus", "child_ids"), parents, "job_id", read)
     targets = not_finished(locate_targets(parents, stored))
     lists = child_ids(batch).withColumnRenamed("old_job_id", "job_id")
     patches = targets.select("ind", "job_id", F.col("child_ids").alias("_old")).join(lists, "job_id")
@@ -493,7 +497,6 @@ FROM e GROUP BY day
 
 
 def _summary_on_latest_sql() -> str:
-    from gridledger.plans.status import JOB_STATUS_SUMMARY_SQL
     summary = JOB_STATUS_SUMMARY_SQL.strip()
     return f"""
 WITH {_SQL_ARCHIVE[1:]},

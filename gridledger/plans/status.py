@@ -24,6 +24,12 @@ def job_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return lc.status_summary(events_of(spark, data_dir))
 
 
+def segmented_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same summary, for logs in which one job holds much of the events: each day of a job is
+    summarised apart, so that no task needs all events of one job."""
+    return lc.segmented_summary(events_of(spark, data_dir))
+
+
 def state_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per job and tracked state: total seconds there (repeat visits add up) and visits."""
     return lc.state_durations(events_of(spark, data_dir))
@@ -227,6 +233,8 @@ SELECT job_id,
 FROM iv GROUP BY job_id
 """
 
+SEGMENTED_STATUS_SUMMARY_SQL = JOB_STATUS_SUMMARY_SQL
+
 STATE_DURATIONS_SQL = f"""
 WITH {STATUS_EVENTS_CTE}
 SELECT job_id, jobstatus AS state, SUM(us) / 1e6 AS seconds, CAST(COUNT(*) AS INTEGER) AS visits

@@ -33,10 +33,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
+# Up to this many keys, a lookup names each of them in its filter, and Parquet tests each against its Bloom filters.
+LISTED_KEYS = 256
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings that results depend on to an existing session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    spark.conf.set("spark.sql.parquet.pushdown.inFilterThreshold", str(LISTED_KEYS))
     return spark
 
 

@@ -108,8 +108,10 @@ def _replace_partitions(path: str, merged: DataFrame, key) -> None:
     """Write merged rows over their partitions, which the merge itself may read."""
     # Rebalancing on ind lets adaptive execution split a hot partition into several files
     # and pack small ones together; sorting by key keeps row-group statistics selective.
+    # Bloom filters on the key let lookups skip row groups whose range holds a key that they lack.
+    filters = {"parquet.bloom.filter.adaptive.enabled": "true"} | {f"parquet.bloom.filter.enabled#{c}": "true" for c in _keys(key)}
     (merged.hint("rebalance", "ind").sortWithinPartitions("ind", *_keys(key))
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ind").parquet(path))
+           .write.options(**filters).mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ind").parquet(path))
 
 
 def stage(spark: SparkSession, df: DataFrame, label: str, partition: str | None = "ind") -> DataFrame:
