@@ -11,7 +11,6 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -43,14 +42,18 @@ _ASIDE_NAMES = re.compile(
     r"respond|replies|(?:site|main|top)[_-]?header|masthead", re.I)
 # Elements around the article, whose names describe the layout of the page.
 _FRAMES = {"body", "main", "article"}
+# A tag ends before the next "<" outside quotes, so that tags without an end don't each read the rest of the page.
+_ATTRIBUTES = r"(?:[^<>\"']|\"[^\"]*\"|'[^']*')*"
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|$)|<(" + "|".join(_SILENT) + r")\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+    r"<!--.*?(?:-->|$)|<(" + "|".join(_SILENT) + r")\b" + _ATTRIBUTES + r">.*?(?:</\1\s*>|$)"
+    r"|<(/?)([a-zA-Z][\w:-]*)(" + _ATTRIBUTES + r")>|<[!?][^<>]*>", re.S | re.I)
+# Elements nested deeper than this open no level of their own, as in browsers.
+_MOST_LEVELS = 256
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 
 def blocks_of(page: str | None) -> list[tuple[str, bool, str]]:
-    """``(path, aside, text)`` for each text block in page order.
+    """``(path, aside, text)`` for each text block in page order; ``path`` names the elements around it.
 
     ``aside`` is set inside menus, notices, comments and the like. A missing end tag ends with
     the element around it; an end tag that fits no open element is ignored.
@@ -61,7 +64,7 @@ def blocks_of(page: str | None) -> list[tuple[str, bool, str]]:
     def close():
         joined = " ".join(html.unescape("".join(text)).split())
         if joined:
-            found.append(("/".join(x[1] for x in stack), any(x[2] for x in stack), joined))
+            found.append((*(stack[-1][1:] if stack else ("", False)), joined))
         text.clear()
 
     at = 0
@@ -80,12 +83,13 @@ def blocks_of(page: str | None) -> list[tuple[str, bool, str]]:
             if any(x[0] == tag for x in stack):
                 while stack.pop()[0] != tag:
                     pass
-        elif not m.group(4).endswith("/"):
+        elif not m.group(4).endswith("/") and len(stack) < _MOST_LEVELS:
             names = " ".join("".join(x) for x in _NAMES.findall(m.group(4))).split()
             top = not stack or stack[-1][0] == "body"
             aside = tag in _ASIDE_TAGS or (tag == "header" and top) or (
                 tag not in _FRAMES and any(_ASIDE_NAMES.fullmatch(n) for n in names))
-            stack.append((tag, ".".join([tag, *names]), aside))
+            path, within = stack[-1][1:] if stack else ("", False)
+            stack.append((tag, f"{path}/{tag}", aside or within))
     text.append(page[at:])
     close()
     return found
@@ -93,12 +97,12 @@ def blocks_of(page: str | None) -> list[tuple[str, bool, str]]:
 
 def in_article(path: str) -> bool:
     """Whether an ``article`` or ``main`` element is anywhere around a block."""
-    return any(x.split(".")[0] in ("article", "main") for x in path.split("/"))
+    return "/article" in path or "/main" in path
 
 
 def opening(path: str, words: list[str]) -> str:
-    """The elements around a block, without their names, and its first two words."""
-    return " ".join(["/".join(x.split(".")[0] for x in path.split("/")), *(words + [""])[:2]])
+    """The elements around a block and its first two words."""
+    return " ".join([path, *(words + [""])[:2]])
 
 
 def word_pairs(words: list[str]) -> list[str]:
@@ -110,25 +114,22 @@ def word_pairs(words: list[str]) -> list[str]:
     return pairs
 
 
-@lru_cache(maxsize=256)
-def _classes(template: str) -> dict[str, dict[str, str]]:
+def template_classes(template: str | None) -> dict[str, dict[str, str]]:
     """The class of each word pair by the opening of its block, from the lines of a host's template."""
     classes = {}
-    for line in template.split("\n"):
+    for line in template.split("\n") if template else ():
         start, pair, name = line.split("\t")
         classes.setdefault(start, {})[pair] = name
     return classes
 
 
-def slots(path: str, text: str, template: str | None) -> str:
+def slots(path: str, text: str, classes: dict[str, dict[str, str]]) -> str:
     """The text of a block without the template's words.
 
     Only pairs of the class that the block begins with count, and only where they follow each other.
     """
-    if not template:
-        return text
     words = text.split(" ")
-    known = _classes(template).get(opening(path, words))
+    known = classes.get(opening(path, words)) if classes else None
     if not known:
         return text
     found = [known.get(p) for p in word_pairs(words)]
@@ -143,14 +144,14 @@ def slots(path: str, text: str, template: str | None) -> str:
     return " ".join(w for w, k in zip(words, kept[1:]) if k)
 
 
-def main_text(page: str | None, article: bool | None, template: str | None = None) -> str:
+def main_text(page: str | None, article: bool | None, classes: dict[str, dict[str, str]] | None = None) -> str:
     """The text blocks that are not aside, without template text, joined by blank lines.
 
     With ``article`` set, only those inside ``article`` and ``main`` elements, if the page has any.
     """
     kept = [b for b in blocks_of(page) if not b[1]]
     inside = [b for b in kept if article and in_article(b[0])]
-    return "\n\n".join(filter(None, (slots(b[0], b[2], template) for b in inside or kept)))
+    return "\n\n".join(filter(None, (slots(b[0], b[2], classes or {}) for b in inside or kept)))
 
 
 def host_of(url: Column) -> Column:
@@ -249,7 +250,8 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
 
     @F.pandas_udf("string")
     def text_of(page, inside, words):
-        return pd.Series([main_text(*x) for x in zip(page, inside, words)], dtype=object)
+        classes = {t: template_classes(t) for t in words.unique()}
+        return pd.Series([main_text(*x[:2], classes[x[2]]) for x in zip(page, inside, words)], dtype=object)
 
     return joined.withColumn(out, text_of(html_col, article, template)).select(*pages.columns, out)
 
