@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.llm.running import bin_of, with_total_before
-from gridledger.llm.tables import WORD, cut, read, small
+from gridledger.llm.tables import WORD, cut, free_name, read, small
 
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
@@ -52,20 +52,23 @@ def mix(docs: DataFrame, share: float = SHARE, weights=WEIGHTS, most_passes: flo
     by default). Sources in code-point order, null last, take ``weights`` in turn; together
     they get ``share`` times all words. ``mix_copies`` is how often the mix takes the row. A
     row's draw depends only on its id and the seed, so reruns agree; rows of equal id are drawn
-    alike but counted one by one. Null and empty texts have no words and fill no target.
+    alike but counted one by one. Null and empty texts have no words and fill no target. Column names
+    that are taken get a leading underscore.
     """
     names = keep if keep is not None else docs.columns
+    source, size, ident, place, before, copies, u, w = (free_name(docs, f"mix_{x}") for x in (
+        "source", "size", "id", "place", "before", "copies", "u", "w"))
+    source_size, target, passes_, rest = (free_name(docs, f"mix_{x}") for x in ("source_size", "target", "passes", "rest"))
     rows = docs.select(
-        *names, F.coalesce(F.concat(F.lit("="), "source"), F.lit("null")).alias("mix_source"),
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("mix_size"),
-        F.col("doc_id").alias("mix_id"),
-        (F.expr(f"(pmod(xxhash64(doc_id, {int(seed)}), 9007199254740991) + 1) / 9007199254740992D")).alias("mix_u"),
-        quality_weight(F.col("text")).alias("mix_w"))
+        *names, F.coalesce(F.concat(F.lit("="), "source"), F.lit("null")).alias(source),
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias(size),
+        F.col("doc_id").alias(ident),
+        (F.expr(f"(pmod(xxhash64(doc_id, {int(seed)}), 9007199254740991) + 1) / 9007199254740992D")).alias(u),
+        quality_weight(F.col("text")).alias(w))
     # 1 - exp(-key) rises with the key and spreads even weights evenly.
-    rows = rows.withColumn("mix_place", 1 - F.pow(F.col("mix_u"), 1 / F.col("mix_w"))).drop("mix_u", "mix_w")
-    totals = rows.groupBy("mix_source", bin_of(F.col("mix_place")).alias("bin")).agg(F.sum("mix_size").alias("total"))
-    totals = cut(totals)
-    sizes = {r.mix_source: r.n for r in totals.groupBy("mix_source").agg(F.sum("total").alias("n")).collect()}
+    rows = rows.withColumn(place, 1 - F.pow(F.col(u), 1 / F.col(w))).drop(u, w)
+    totals = cut(rows.groupBy(source, bin_of(F.col(place)).alias("bin")).agg(F.sum(size).alias("total")))
+    sizes = {r[0]: r.n for r in totals.groupBy(source).agg(F.sum("total").alias("n")).collect()}
     order = sorted(sizes, key=lambda s: (s == "null", s))
     targets = share_out(sizes, {s: weights[k % len(weights)] for k, s in enumerate(order)},
                         share * sum(sizes.values()), most_passes)
@@ -74,12 +77,12 @@ def mix(docs: DataFrame, share: float = SHARE, weights=WEIGHTS, most_passes: flo
         passes = int(targets[s] // sizes[s]) if sizes[s] else 0
         plan.append((s, sizes[s], float(targets[s]), passes, float(targets[s] - passes * sizes[s])))
     planned = docs.sparkSession.createDataFrame(
-        plan, "mix_source string, mix_source_size long, mix_target double, mix_passes int, mix_rest double")
-    drawn = with_total_before(rows, totals, "mix_source", "mix_place", ["mix_id", "mix_size"], "mix_size", "mix_before")
+        plan, f"{source} string, {source_size} long, {target} double, {passes_} int, {rest} double")
+    drawn = with_total_before(rows, totals, source, place, [ident, size], size, before)
     # The last document is taken if that brings the source nearer to its target.
-    taken = drawn.join(small(planned, len(plan)), "mix_source").withColumn("mix_copies", F.expr(
-        "mix_passes + if(mix_rest > 0 and mix_before + mix_size / 2 <= mix_rest, 1, 0)"))
-    return taken.select(*names, "mix_size", "mix_source_size", "mix_target", "mix_copies")
+    taken = drawn.join(small(planned, len(plan)), source).withColumn(copies, F.expr(
+        f"{passes_} + if({rest} > 0 and {before} + {size} / 2 <= {rest}, 1, 0)"))
+    return taken.select(*names, size, source_size, target, copies)
 
 
 def mixed_documents(spark, data_dir: str) -> DataFrame:
@@ -92,5 +95,6 @@ def mixed_documents(spark, data_dir: str) -> DataFrame:
 
 def mix_documents(spark, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents as the standard mix takes them: a document taken twice gives two rows."""
-    copies = F.explode(F.sequence(F.lit(1), "mix_copies"))
-    return mix(docs).where("mix_copies > 0").select(*docs.columns, copies.alias("mix_copy")).drop("mix_copy")
+    mixed = mix(docs)
+    copies, copy = mixed.columns[-1], free_name(docs, "mix_copy")
+    return mixed.where(F.col(copies) > 0).select(*docs.columns, F.explode(F.sequence(F.lit(1), copies)).alias(copy)).drop(copy)

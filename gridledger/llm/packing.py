@@ -56,15 +56,16 @@ def pack(docs: DataFrame, length: Column, buckets: int = BUCKETS, token_budget:
     Texts of length 0 (null ``length`` included) go to the first bucket. Rows of equal id may
     repeat and count one by one. Column names that are taken get a leading underscore.
     """
-    n_tokens, bucket, batch = (free_name(docs, x) for x in ("n_tokens", "bucket_length", "batch"))
+    n_tokens, bucket, batch, place, one, earlier = (
+        free_name(docs, x) for x in ("n_tokens", "bucket_length", "batch", "place", "one", "earlier"))
     # Exploding one value keeps the optimizer from repeating the costly length in every expression that uses it.
     measured = F.explode(F.array(F.greatest(F.coalesce(length, F.lit(0)), F.lit(0)).cast("long")))
     rows = docs.withColumn(n_tokens, measured).withColumn(
-        "_place", F.expr(f"pmod(xxhash64(`{id_col}`, 11), 9007199254740992) / 9007199254740992D"))
+        place, F.expr(f"pmod(xxhash64(`{id_col}`, 11), 9007199254740992) / 9007199254740992D"))
     step = F.pow(F.lit(2), F.greatest(F.floor(F.log2(F.greatest(n_tokens, F.lit(1)))) - 9, F.lit(0)))
     level = F.when(F.col(n_tokens) <= EXACT_LENGTHS, F.col(n_tokens)).otherwise(
         (F.ceil(F.col(n_tokens) / step) * step).cast("long"))
-    seen = cut(rows.groupBy(level.alias("level"), bin_of(F.col("_place")).alias("bin")).agg(
+    seen = cut(rows.groupBy(level.alias("level"), bin_of(F.col(place)).alias("bin")).agg(
         F.count("*").alias("total"), F.max(n_tokens).alias("longest")))
     lengths = seen.groupBy("level").agg(F.sum("total").alias("n"), F.max("longest").alias("longest")).toPandas()
     lengths = lengths.sort_values("longest")
@@ -75,10 +76,10 @@ def pack(docs: DataFrame, length: Column, buckets: int = BUCKETS, token_budget:
                                      lambda e: e >= F.col(column)), 1)
 
     totals = seen.groupBy(bucket_of("longest").alias(bucket), "bin").agg(F.sum("total").alias("total"))
-    placed = with_total_before(rows.withColumn(bucket, bucket_of(n_tokens)).withColumn("_one", F.lit(1)),
-                               totals, bucket, "_place", [id_col, n_tokens], "_one", "_earlier")
+    placed = with_total_before(rows.withColumn(bucket, bucket_of(n_tokens)).withColumn(one, F.lit(1)),
+                               totals, bucket, place, [id_col, n_tokens], one, earlier)
     fits = F.greatest(F.lit(1), F.floor(F.lit(token_budget) / F.greatest(bucket, F.lit(1))))
-    return placed.withColumn(batch, F.floor(F.col("_earlier") / fits)).select(*docs.columns, n_tokens, bucket, batch)
+    return placed.withColumn(batch, F.floor(F.col(earlier) / fits)).select(*docs.columns, n_tokens, bucket, batch)
 
 
 def word_count() -> Column:

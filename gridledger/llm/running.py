@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridledger.llm.tables import small
+from gridledger.llm.tables import free_name, small
 
 # Each group's order is cut into this many even bins, which are summed first and then added up.
 BINS = 4096
@@ -23,11 +23,12 @@ def with_total_before(rows: DataFrame, totals: DataFrame, group: str, place: str
     The order is by ``place`` (evenly spread from 0 to 1), then by ``ties``. ``totals`` holds
     ``group``, ``bin`` and ``total``, the sums of ``value`` by bin; ``group`` is never null.
     """
-    ordered = Window.partitionBy("_g").orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = totals.select(F.col(group).alias("_g"), F.col("bin").alias("_bin"), "total").withColumn(
-        "_before", F.coalesce(F.sum("total").over(ordered), F.lit(0))).drop("total")
-    inside = Window.partitionBy(group, "_bin").orderBy(place, *ties).rowsBetween(Window.unboundedPreceding, -1)
-    marked = rows.withColumn("_here", bin_of(F.col(place)))
-    joined = marked.join(small(earlier), (marked[group] == earlier["_g"]) & (marked["_here"] == earlier["_bin"]))
-    return (joined.withColumn(out, F.col("_before") + F.coalesce(F.sum(value).over(inside), F.lit(0)))
-            .drop("_g", "_bin", "_here", "_before"))
+    same, bin_, here, before = (free_name(rows, x) for x in ("same_group", "of_bin", "here", "before"))
+    ordered = Window.partitionBy(group).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = totals.select(F.col(group).alias(same), F.col("bin").alias(bin_),
+                            F.coalesce(F.sum("total").over(ordered), F.lit(0)).alias(before))
+    inside = Window.partitionBy(group, bin_).orderBy(place, *ties).rowsBetween(Window.unboundedPreceding, -1)
+    marked = rows.withColumn(here, bin_of(F.col(place)))
+    joined = marked.join(small(earlier), (marked[group] == earlier[same]) & (marked[here] == earlier[bin_]))
+    return (joined.withColumn(out, F.col(before) + F.coalesce(F.sum(value).over(inside), F.lit(0)))
+            .drop(same, bin_, here, before))
