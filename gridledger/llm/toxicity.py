@@ -2,13 +2,14 @@
 
 Lexicons and patterns vote on each text of a bounded sample of annotated rows, and words that
 stand out in texts annotated as toxic form further lexicons. A generative label model learns
-how reliable each voter is and which voters repeat each other; the annotation is one more voter,
-of known reliability. Its posterior labels train a linear classifier that scores every text.
+how reliable each voter is and which voters repeat each other, from their votes alone. Its posterior
+labels, not the annotations, train a linear classifier that scores every text.
 """
 
 from __future__ import annotations
 
 import re
+import unicodedata
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -25,9 +26,6 @@ SAMPLE_ROWS = 12_000
 MINED_WORDS = 1_000
 MINED_LEXICONS = 6
 
-# How often an annotation is taken to be right.
-ANNOTATION_RELIABILITY = 0.98
-
 # Plain-language word lists, each one voter.
 LEXICONS = {
     "insult": "idiot idiots moron morons loser losers clown clowns scum imbecile fool fools jerk jerks creep creeps "
@@ -48,7 +46,9 @@ PATTERNS = {
     "masked": r"\b[a-z]{1,3}[*@#$]{2,}[a-z]{1,3}\b",
     "shouted": r"!{3,}",
 }
-_LETTERS = re.compile(r"[^\W\d_]+")
+# Words are letters with the marks that scripts such as Devanagari put on them.
+_MARKS = "".join(c for c in map(chr, range(0x300, 0x20000)) if unicodedata.category(c)[0] == "M")
+_LETTERS = re.compile(rf"[^\W\d_]+(?:[{_MARKS}]+[^\W\d_]*)*")
 _STEM = 5
 
 
@@ -85,26 +85,24 @@ def votes(low: str, words: set, lexicons, patterns) -> np.ndarray:
                     + [p.search(low) is not None for p in patterns], float)
 
 
-def label_model(ballots: np.ndarray, annotated: np.ndarray, reliability: float = ANNOTATION_RELIABILITY,
-                rounds: int = 20) -> np.ndarray:
+def label_model(ballots: np.ndarray, annotated: np.ndarray, rounds: int = 20) -> np.ndarray:
     """Posterior probability that each row is toxic, from a table of 0/1 votes.
 
     Expectation maximisation over a hidden label. Each voter has its own rates given the
     label, and one other voter it may follow: the pairs are the strongest tree of
     correlations that the label leaves unexplained, so voters that repeat each other don't
-    count twice. The 0/1 annotation votes with a fixed ``reliability``, which ties the hidden
-    label to toxicity and not to some other trait that the voters share.
+    count twice. The 0/1 annotation is the first guess only. It ties the hidden label to toxicity and
+    not to some other trait that the voters share; from then on the votes alone decide.
     """
     rows, n = ballots.shape
-    posterior = np.where(annotated > 0, reliability, 1 - reliability)
-    trust = np.log(np.stack([1 - posterior, posterior]))
+    posterior = np.where(annotated > 0, 0.9, 0.1)
     parent = np.full(n, -1)
     for step in range(rounds):
         weight = np.stack([1 - posterior, posterior])
-        if step in (0, 5, 10):
+        if step in (1, 5, 10, 15):
             parent = _dependence_tree(ballots, weight)
         prior = (weight.sum(1) + 1) / (rows + 2)
-        log_odds = np.log(prior)[:, None] + trust
+        log_odds = np.repeat(np.log(prior)[:, None], rows, axis=1)
         for j in range(n):
             context = ballots[:, parent[j]] if parent[j] >= 0 else np.zeros(rows)
             for y in (0, 1):

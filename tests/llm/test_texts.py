@@ -160,7 +160,7 @@ def test_label_model_discounts_voters_that_repeat_each_other():
     truth = rng.random(4000) < 0.3
     vote = lambda accuracy: np.where(rng.random(4000) < accuracy, truth, ~truth).astype(float)
     echo = vote(0.6)
-    posterior = toxicity.label_model(np.stack([echo, echo, echo, vote(0.85), vote(0.85)], 1), vote(0.9), 0.9)
+    posterior = toxicity.label_model(np.stack([echo, echo, echo, vote(0.85), vote(0.85), vote(0.9)], 1), vote(0.9))
     assert ((posterior > 0.5) == truth).mean() > 0.93
 
 
@@ -217,3 +217,16 @@ def test_layout_names_hide_no_article(name):
 def test_page_digest_is_stable():
     assert hashlib.sha256(page_text.main_text("<p>a\n b</p>c", None).encode()).hexdigest() == hashlib.sha256(
         b"a b\n\nc").hexdigest()
+
+
+def test_voters_overrule_wrong_annotations():
+    # Made-up votes: five good voters, and a fifth of the annotations turned round.
+    rng = np.random.default_rng(3)
+    truth = rng.random(4000) < 0.2
+    ballots = np.stack([np.where(rng.random(4000) < 0.9, truth, ~truth) for _ in range(5)], 1).astype(float)
+    noted = np.where(rng.random(4000) < 0.8, truth, ~truth).astype(float)
+    assert ((toxicity.label_model(ballots, noted) > 0.5) == truth).mean() > 0.97 > 0.85 > (noted == truth).mean()
+
+
+def test_words_keep_their_marks():
+    assert toxicity.signs_of("यह किताब, cafe\u0301 x_y 12") == {"यह", "किताब", "cafe\u0301", "x", "y"}
