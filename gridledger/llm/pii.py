@@ -18,12 +18,15 @@ from gridledger.llm.tables import cut, free_name, read, small
 
 # Given names by gender and script; a name is replaced by another one of its own list.
 GIVEN_NAMES = {
-    "female latin": "Alice Barbara Catherine Charlotte Elizabeth Emily Emma Hannah Jennifer Jessica Julia Laura Linda "
-                    "Margaret Maria Mary Nancy Olivia Patricia Sarah Sophie Susan Ursula Yvonne",
-    "male latin": "Andrew Charles Christopher Daniel David Edward Francisco George Günter Jacques James John Joseph "
-                  "Jürgen Mark Matthew Michael Paul Peter Richard Robert Steven Thomas William",
-    "female cyrillic": "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
-    "male cyrillic": "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей Юрий",
+    "female latin": "Aisha Alice Amina Ana Anita Anna Barbara Carmen Catherine Charlotte Chiara Claire Deepa Elizabeth Emily Emma "
+                    "Fatima Giulia Hannah Ingrid Jennifer Jessica Julia Karen Laura Leila Linda Lisa Lucía Margaret Maria Mary Mei "
+                    "Nancy Olivia Patricia Priya Rachel Ruth Sarah Sofia Sophie Sunita Susan Ursula Yuki Yvonne Zainab",
+    "male latin": "Ahmed Alexander Amit Andrew Antonio Arjun Carlos Charles Christopher Daniel David Edward Francisco George "
+                  "Giovanni Günter Hans Hassan Henry Hiroshi Ibrahim Jacques James Jean John José Joseph Juan Jürgen Karl Kenji "
+                  "Klaus Luc Luis Marco Mark Matthew Michael Mohammed Omar Paul Peter Pierre Rahul Raj Richard Robert Sanjay "
+                  "Stefan Steven Thomas Vikram Wei William",
+    "female cyrillic": "Анастасия Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
+    "male cyrillic": "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей Юрий",
 }
 TITLES = "Mr Mrs Ms Miss Dr Herr Frau Monsieur Madame Señor Señora"
 SYLLABLES = {
@@ -34,22 +37,34 @@ SYLLABLES = {
 }
 
 _GIVEN = "|".join(n for names in GIVEN_NAMES.values() for n in names.split())
-_NAME = r"\p{Lu}\p{Ll}{1,30}(?![\p{L}\p{N}])"
+# A capitalised word, which may go on after an apostrophe, a hyphen or a capital: McDonald, O'Neil, Smith-Jones.
+_NAME = r"\p{Lu}(?:\p{L}|['’-](?=\p{Lu})){1,30}+(?<=\p{Ll})(?!\p{N})"
+# What may stand between a given name and a surname: an initial or a particle.
+_BETWEEN = r"(?:(?:\p{Lu}\.|van|von|de|da|di|bin|al)\s)?"
 # What counts as personal data, tried in this order at each place of the text.
 ENTITIES = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63})*\.\p{L}{2,24}",
     "secret": r"(?<![A-Za-z0-9_])(?:[0-9a-fA-F]{32,128}|(?:AKIA|ghp_|sk-)[A-Za-z0-9]{16,100})(?![A-Za-z0-9_])",
     "ip": r"(?<![\p{L}\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?[\p{L}\p{N}])",
-    "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?\d{4}){3,7}(?: ?\d{1,3})?(?![\p{L}\p{N}])",
+    "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?=(?:[A-Z ]{0,6}\d){8})(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "card": r"(?<![\p{L}\p{N}.])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\p{L}\p{N}])",
     "phone": r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?)?\(\d{2,5}\)[ .-]?\d{3}[ .-]?\d{3,5}(?![\p{L}\p{N}])"
              r"|(?<![\p{L}\p{N}])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?![\p{L}\p{N}])"
-             r"|(?<![\p{L}\p{N}.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\p{L}\p{N}-])",
+             r"|(?<![\p{L}\p{N}.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\p{L}\p{N}-])"
+             r"|(?<![\p{L}\p{N}.-])0\d{2,4}[ -]\d{3,4}[ -]\d{3,4}(?![\p{L}\p{N}-])",
     "ssn": r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
-    "given": rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{_GIVEN})(?=\s{_NAME})",
-    "surname": rf"(?=\p{{Lu}})(?<=\s)(?<=(?:{_GIVEN}|(?:{'|'.join(TITLES.split())})\.?)\s){_NAME}",
+    "given": rf"(?<!\p{{L}})(?:{_GIVEN})(?=(?:-(?:{_GIVEN}))?\s{_BETWEEN}{_NAME})",
+    "surname": rf"(?<=\s)(?<=(?:{_GIVEN}|(?:{'|'.join(TITLES.split())})\.?)\s{_BETWEEN}){_NAME}",
 }
-ANY_ENTITY = "|".join(f"(?:{p})" for p in ENTITIES.values())
+
+
+def _any_of(*kinds: str) -> str:
+    return f"(?:{'|'.join(ENTITIES[k] for k in kinds)})"
+
+
+# No entity starts inside a word, and the first character tells which kinds are worth trying.
+ANY_ENTITY = (rf"(?<![\p{{L}}\p{{N}}])(?=\S)(?:{_any_of('email')}|(?=[0-9a-fA-Fgs]){_any_of('secret')}"
+              rf"|(?=[\d(+]){_any_of('ip', 'card', 'phone', 'ssn')}|(?=\p{{Lu}}){_any_of('iban', 'given', 'surname')})")
 _NUMBERS = ("iban", "card", "phone", "ssn")
 # After this many clashes a number's surrogate may grow by one digit a try, so that room never runs out.
 _SAME_LENGTH_TRIES = 6
@@ -80,8 +95,9 @@ def _surrogate(kind: Column, entity: Column, attempt: int, key: str) -> Column:
     """A keyed candidate for an entity, in the form of its identity."""
     digest = F.sha2(F.concat(F.lit(f"{key}|{attempt}|"), kind, F.lit("|"), entity), 512)
     digits = F.translate(digest, "abcdef", "135790")
-    # A country code or the bank's country letters stay as they are.
-    prefix = F.regexp_extract(entity, r"^(\+\d|[A-Z]{2}|)", 1)
+    # A country code, the zero before an area code, and the letters of a bank stay as they are.
+    prefix = F.when(kind == "phone", F.regexp_extract(entity, r"^(\+\d|0|)", 1)).otherwise(
+        F.regexp_extract(entity, r"^([A-Z]{2}(?:\d\d[A-Z]{4})?|)", 1))
     grown = max(0, attempt - _SAME_LENGTH_TRIES)
     number = F.concat(prefix, digits.substr(F.lit(1), F.length(entity) - F.length(prefix) + F.lit(grown)))
     octets = [(F.conv(F.substring(digest, 1 + 2 * k, 2), 16, 10).cast("int") % (223 if k == 0 else 256)
@@ -146,11 +162,19 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", cou
     may repeat; equal texts are rewritten alike.
     """
     count = count_col or free_name(docs, "replaced")
-    row, parts, hits, changed = (free_name(docs, x) for x in ("row_key", "parts", "hits", "changed"))
+    row, parts, hits, changed, pattern = (free_name(docs, x) for x in ("row_key", "parts", "hits", "changed", "pattern"))
     has_any = F.coalesce(F.col(text_col).rlike(ANY_ENTITY), F.lit(False))
+    # A person named in full once is replaced wherever the text mentions either name again.
+    names = F.array_distinct(F.filter(hits, lambda h: h.rlike(rf"^{_NAME}$")))
+    again = F.concat(F.lit(rf"{ANY_ENTITY}|(?<![\p{{L}}\p{{N}}])(?:"), F.array_join(names, "|"), F.lit(r")(?![\p{L}\p{N}])"))
     found = cut(docs.where(has_any)
                 .withColumn(hits, F.regexp_extract_all(text_col, F.lit(ANY_ENTITY), F.lit(0)))
-                .withColumn(parts, F.split(text_col, ANY_ENTITY, -1))
+                .withColumn(pattern, F.when(F.size(names) > 0, again))
+                .withColumn(hits, F.when(F.col(pattern).isNull(), F.col(hits))
+                            .otherwise(F.regexp_extract_all(text_col, F.col(pattern), F.lit(0))))
+                .withColumn(parts, F.when(F.col(pattern).isNull(), F.split(text_col, ANY_ENTITY, -1))
+                            .otherwise(F.split(text_col, F.col(pattern), -1)))
+                .drop(pattern)
                 .withColumn(row, F.monotonically_increasing_id()))
     mentions = (found.select(F.col(row).alias("row"), F.posexplode(hits).alias("pos", "hit"))
                 .withColumn("kind", _kind(F.col("hit")))
