@@ -13,27 +13,73 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.llm.shingles import spans_hash, word_bounds, word_hashes
+from gridledger.llm.shingles import mix, spans_hash
 from gridledger.llm.tables import cut, free_name, read, small
 
 SENTENCES = 2
 # Runs of very short sentences go on until they hold this many words, as such runs repeat by chance.
+# Sentences that reach it by themselves also end at commas and the like, so that they give runs of their own.
 LEAST_WORDS = 20
-_END_MARKS = np.isin(np.arange(256), list(b".!?"))
+# A run that more than one in this many runs equals is common; there are at most as many common runs.
+COMMON = 1_000
 
+_SPACES = "\t\n\v\f\r "
+_ENDS = ".!?\u2026\u061f\u06d4\u0964\u0965"
+_WIDE_ENDS = "\u3002\uff01\uff1f\uff0e\uff61"
+_PAUSES = ",;:\u060c\u061b"
+_WIDE_PAUSES = "\u3001\uff0c\uff1b\uff1a"
+_CLOSERS = "\"')]}*_\u00bb\u2019\u201d\u203a\u300d\u300f\u3011\uff09"
+# Blocks of scripts written without spaces: Thai and Lao, Burmese, Khmer, kana, and Chinese characters. The last
+# entry stands for all code points beyond the first 65,536, which are rarer Chinese characters and symbols.
+_UNSPACED = ((0xE01, 0xEDF), (0x1000, 0x109F), (0x1780, 0x17D3), (0x3041, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF),
+             (0x10000, 0x10000))
 
-def sentence_starts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For UTF-8 bytes, the first word and the first byte of each sentence, each with its end appended.
 
-    A sentence ends with a word that ends in ``.``, ``!`` or ``?``, and at every line end.
+def _table() -> np.ndarray:
+    """For each code point, the kinds it belongs to as bits."""
+    kinds = np.zeros(0x10001, np.uint8)
+    for bit, marks in enumerate((_SPACES, _ENDS + _WIDE_ENDS, _PAUSES + _WIDE_PAUSES, _CLOSERS, _WIDE_ENDS + _WIDE_PAUSES)):
+        kinds[[ord(c) for c in marks]] |= 1 << bit
+    for first, last in _UNSPACED:
+        kinds[first:last + 1] |= 32
+    return kinds
+
+
+_KINDS = _table()
+_SPACE, _END, _PAUSE, _CLOSER, _WIDE, _ALONE = (1 << bit for bit in range(6))
+
+
+def split_text(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash of each word, the first word of each sentence, and its first character; the last two with their end appended.
+
+    Words stand between white space; in scripts without spaces every character is one. A
+    sentence ends with a word that ends in a full stop, question or exclamation mark of any
+    script, closing quotes and brackets after it included, and at every line end.
     """
-    starts, ends = word_bounds(data)
-    if not len(starts):
-        return np.zeros(1, np.int64), np.zeros(1, np.int64)
-    lines = np.concatenate([[0], np.cumsum(data == 10)])
-    last = _END_MARKS[data[ends[:-1] - 1]] | (lines[starts[1:]] > lines[ends[:-1]])
-    words = np.concatenate([[0], np.flatnonzero(last) + 1, [len(starts)]])
-    return words, np.concatenate([[0], starts[words[1:-1]], [len(data)]])
+    points = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), np.uint32)
+    kinds = _KINDS[np.minimum(points, 0x10000)]
+    solid = (kinds & _SPACE) == 0
+    if not solid.any():
+        return np.zeros(0, np.uint64), np.zeros(1, np.int64), np.zeros(1, np.int64)
+    # The kinds of the last character that closes nothing, up to each place.
+    told = kinds[np.maximum.accumulate(np.where(kinds & _CLOSER, 0, np.arange(len(points))))]
+    before, told_before = np.append(_SPACE, kinds[:-1]), np.append(_SPACE, told[:-1])
+    joins = (kinds & (_CLOSER | _END | _PAUSE)) > 0
+    opens = ((before & _SPACE) > 0) | ((kinds & _ALONE) > 0) | (((told_before & (_ALONE | _WIDE)) > 0) & ~joins)
+    starts = np.flatnonzero(solid & opens)
+    ends = np.flatnonzero(solid & np.append(opens[1:] | ~solid[1:], True)) + 1
+    lower = points + np.where((points >= 65) & (points <= 90), 32, 0).astype(np.uint32)
+    words = spans_hash(mix(lower.astype(np.uint64) + np.uint64(1)), starts, ends)
+
+    lines = np.concatenate([[0], np.cumsum(points == 10)])
+    full = (told[ends - 1] & _END) > 0
+    full[:-1] |= lines[starts[1:]] > lines[ends[:-1]]
+    full[-1] = True
+    stops = np.flatnonzero(full)
+    long = np.diff(stops, prepend=-1) >= LEAST_WORDS
+    full |= ((told[ends - 1] & _PAUSE) > 0) & long[np.searchsorted(stops, np.arange(len(starts)))]
+    firsts = np.concatenate([[0], np.flatnonzero(full) + 1])
+    return words, firsts, np.concatenate([[0], starts[firsts[1:-1]], [len(points)]])
 
 
 def run_bounds(words: np.ndarray, sentences: int) -> tuple[np.ndarray, np.ndarray]:
@@ -50,24 +96,22 @@ def run_bounds(words: np.ndarray, sentences: int) -> tuple[np.ndarray, np.ndarra
 
 def run_hashes(text: str | None, sentences: int) -> np.ndarray:
     """One hash per run of sentences. White space and the case of A to Z don't matter."""
-    words, _ = sentence_starts(np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8))
-    starts, ends = run_bounds(words, sentences)
-    return spans_hash(word_hashes(text), words[starts], words[ends])
+    words, firsts, _ = split_text(text)
+    starts, ends = run_bounds(firsts, sentences)
+    return spans_hash(words, firsts[starts], firsts[ends])
 
 
 def without_runs(text: str, runs, sentences: int) -> tuple[str, int, int]:
     """The text without the sentences of the numbered runs, the number of its sentences and of those removed."""
-    raw = text.encode("utf-8", "surrogatepass")
-    words, places = sentence_starts(np.frombuffer(raw, np.uint8))
+    _, firsts, places = split_text(text)
     if not len(runs):
-        return text, len(words) - 1, 0
-    starts, ends = run_bounds(words, sentences)
-    steps = np.zeros(len(words), int)
+        return text, len(firsts) - 1, 0
+    starts, ends = run_bounds(firsts, sentences)
+    steps = np.zeros(len(firsts), int)
     np.add.at(steps, starts[runs], 1)
     np.add.at(steps, ends[runs], -1)
     gone = np.cumsum(steps)[:-1] > 0
-    kept = b"".join(raw[places[i]:places[i + 1]] for i in np.flatnonzero(~gone))
-    return kept.decode("utf-8", "surrogatepass"), len(gone), int(gone.sum())
+    return "".join(text[places[i]:places[i + 1]] for i in np.flatnonzero(~gone)), len(gone), int(gone.sum())
 
 
 def repeated_runs(docs: DataFrame, id_col: str, text_col: str, sentences: int) -> DataFrame:
@@ -88,10 +132,14 @@ def repeated_runs(docs: DataFrame, id_col: str, text_col: str, sentences: int) -
         "id is not null and text is not null")
     # Stored, so that counting a run that many texts share can combine before the shuffle.
     runs = cut(rows.mapInArrow(hash_runs, "run long, id long, at int"))
-    first = runs.groupBy("run").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = runs.join(first.select(F.col("run").alias("same"), "first"), F.col("run") == F.col("same")).where(
-        "id <> first.id or at <> first.at")
-    return later.groupBy("id").agg(F.collect_set("at").alias("runs"))
+    first = cut(runs.groupBy("run").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
+                .select(F.col("run").alias("same"), "first", "n"))
+    # Common runs are few, so they are sent to all tasks; no task of the other join gets much of one run.
+    bound = first.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] // COMMON
+    common, match = F.broadcast(first.where(F.col("n") > bound)), F.col("run") == F.col("same")
+    met = runs.join(common, match).unionByName(
+        runs.join(common, match, "left_anti").join(first.where(F.col("n") <= bound), match))
+    return met.where("id <> first.id or at <> first.at").groupBy("id").agg(F.collect_set("at").alias("runs"))
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -100,8 +148,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     The first occurrence is the one with the least id, then the earliest place. A text that
     repeats another whole becomes empty. Null texts stay null, and rows without an id stay as
-    they are. Repeated rows of an id count as one text. ``count_cols`` names two columns to
-    add: the number of sentences, and of those removed.
+    they are. Repeated rows of an id count as one text. Texts of any length are read whole.
+    ``count_cols`` names two columns to add: the number of sentences (parts of long ones count
+    singly), and of those removed.
     """
     total, removed = count_cols or (free_name(docs, "n_sentences"), free_name(docs, "n_removed"))
     key, runs, out = (free_name(docs, x) for x in ("run_owner", "runs", "cleaned"))

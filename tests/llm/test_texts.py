@@ -121,6 +121,41 @@ def test_repeated_passages_go_except_first(spark):
     assert [r.r for r in got] == [0, 2, 2, 0, 0, 0]
 
 
+def test_repeated_passages_equal_brute_force(spark):
+    # Made-up texts of sentences from a small stock, so that runs repeat within and across texts; one row is there twice.
+    rng = random.Random(5)
+    stock = [" ".join(f"w{rng.randrange(50)}" for _ in range(rng.randrange(1, 18))) + rng.choice([".", "?", '."', "\n"])
+             for _ in range(25)]
+    texts = [[rng.choice(stock) for _ in range(rng.randrange(12))] for _ in range(60)]
+    seen, expected = set(), []
+    for sentences in texts:
+        gone, n = set(), len(sentences)
+        runs = [(i, next((j for j in range(i + 2, n + 1) if sum(len(s.split()) for s in sentences[i:j]) >= 20), None))
+                for i in range(n)]
+        for i, j in [(i, j) for i, j in runs if j] or [(0, n)] * bool(n):
+            run = " ".join(sentences[i:j]).split()
+            # Line ends count as white space, so a run is told by its words and where its sentences end.
+            gone |= set(range(i, j)) if tuple(run) in seen else set()
+            seen.add(tuple(run))
+        expected.append(" ".join("".join(s + " " for i, s in enumerate(sentences) if i not in gone).split()))
+    docs = frame(spark, ["".join(s + " " for s in t) for t in texts])
+    got = sentence_spans.remove_repeated_passages(docs.union(docs.where("doc_id = 7"))).collect()
+    assert len(got) == 61 and all(" ".join(r.text.split()) == expected[r.doc_id] for r in got)
+
+
+def test_sentences_end_in_every_script_and_long_ones_at_commas(spark):
+    cases = ['One "a." |Two. |Three', "今天天气很好。|我们去公园玩！|「你好。」|他说，再见。", "यह पहला वाक्य है। |यह दूसरा है।", " \nx\n|y, z\n",
+             "one two, " + "three " * 20 + "four; |five.", "v1.2 is at a.com now. |Ok"]
+    cases[4] = cases[4].replace("two, ", "two, |")
+    for case in cases:
+        text = case.replace("|", "")
+        places = sentence_spans.split_text(text)[2]
+        assert [text[a:b] for a, b in zip(places[:-1], places[1:])] == case.split("|")
+    shared = "这个公园很大，里面有许多树。孩子们每天下午都来这里玩。"
+    got = sentence_spans.remove_repeated_passages(frame(spark, [f"你好。{shared}", f"再见。{shared}", "word " * 500_000]))
+    assert [r.text for r in got.orderBy("doc_id").collect()] == [f"你好。{shared}", "再见。", "word " * 500_000]
+
+
 def test_surrogates_keep_kind_format_and_identity(spark):
     # All names, numbers and addresses are made up for the test.
     texts = ["Mr. John Smith, john.smith@site.org, +1 (017) 555-7713", "John Smith 4417-4672-1060-7149 and 4417467210607149",
@@ -135,6 +170,21 @@ def test_surrogates_keep_kind_format_and_identity(spark):
     assert out[6].split()[0] in pii.GIVEN_NAMES["female cyrillic"]
 
 
+def test_names_are_found_in_many_forms_and_at_every_mention(spark):
+    # All names and numbers are made up for the test.
+    texts = ["Priya Raman and Wei Zhang", "John McDonald", "Mary O'Neil's dog", "Jean-Luc Martin", "020 7946 0018",
+             "GB82WEST12345698765432 is GB82 WEST 1234 5698 7654 32", "John Smith called. Smith said that John left. Blacksmiths",
+             "Robert F. Miller saw Karl von Linden", "In May Peter ate ABC12 at NATO, 2024-01-02; Smith did not", "Dr. who? " * 50_000]
+    out = [r.text for r in pii.replace_personal_data(frame(spark, texts), "key").orderBy("doc_id").collect()]
+    for gone in "Priya Raman Wei Zhang McDonald Mary Neil Luc Martin 7946 0018 12345698 Miller Robert Karl Linden".split():
+        assert not any(gone in t for t in out)
+    assert out[2].endswith("'s dog") and out[8:] == texts[8:]
+    given, family = out[6].split()[:2]
+    assert out[6] == f"{given} {family} called. {family} said that {given} left. Blacksmiths"
+    compact, spaced = out[5].split(" is ")
+    assert compact == spaced.replace(" ", "") and compact.startswith("GB82WEST")
+
+
 def test_surrogates_stay_distinct_when_room_is_short(spark):
     entities = spark.range(1000).selectExpr("'ssn' as kind", "lpad(cast(id as string), 3, '0') as entity")
     got = pii.surrogate_dictionary(entities, "key").collect()
