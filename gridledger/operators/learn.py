@@ -8,7 +8,7 @@ JVM and train distributed over the cluster.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -18,6 +18,8 @@ from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridledger.session import run_dir
+
 
 def _encoders(categorical: list[str]):
     idx = StringIndexer(inputCols=categorical, outputCols=[f"{c}_idx" for c in categorical], handleInvalid="keep")
@@ -44,13 +46,19 @@ FAILURE_NUMERIC = ["corecount", "minramcount", "maxdiskcount", "ninputdatafiles"
                    "currentpriority", "maxattempt"]
 
 
-def failure_model(train: DataFrame) -> Pipeline:
-    """Logistic regression on what is known before a job runs; label ``failed``."""
+def failure_model(train: DataFrame) -> PipelineModel:
+    """Logistic regression on what is known before a job runs; label ``failed``.
+
+    The fitted model is stored in a new folder and read back. That leaves out its training summary, which holds
+    the Spark session: once the session has observed a count, such a model can't be sent to tasks.
+    """
     idx, ohe = _encoders(FAILURE_CATEGORICAL)
     features = VectorAssembler(inputCols=[f"{c}_vec" for c in FAILURE_CATEGORICAL] + [f"log_{c}" for c in FAILURE_NUMERIC],
                                outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[idx, ohe, features, lr]).fit(train)
+    path = run_dir(train.sparkSession, "failure-model")
+    Pipeline(stages=[idx, ohe, features, lr]).fit(train).save(path)
+    return PipelineModel.load(path)
 
 
 def failure_features(jobs: DataFrame) -> DataFrame:

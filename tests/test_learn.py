@@ -31,6 +31,21 @@ def test_failure_model_learns_a_planted_signal(spark):
     assert _auc(scored) > 0.75
 
 
+def test_failures_are_scored_after_the_session_observed_a_count(spark):
+    from pyspark.sql import Observation
+    from gridledger.operators import learn as ops
+    seen = Observation()
+    assert spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).count() == 3 and seen.get["n"] == 3
+    # Made-up jobs: all of one site fail.
+    jobs = spark.range(40).selectExpr("id AS job_id", "if(id % 2 = 0, 'SITE_A', 'SITE_B') AS computingsite",
+                                      "if(id % 2 = 0, 'failed', 'finished') AS jobstatus")
+    missing = [c for c in ops.FAILURE_CATEGORICAL + ops.FAILURE_NUMERIC if c not in jobs.columns]
+    data = ops.failure_features(jobs.select("*", *[F.lit(None).cast("string").alias(c) for c in missing])).withColumn(
+        "label", (F.col("jobstatus") == "failed").cast("double"))
+    scored = ops.score_failures(ops.failure_model(data), data).collect()
+    assert len(scored) == 40 and all((r.failure_risk > 0.5) == (r.jobstatus == "failed") for r in scored)
+
+
 def test_failure_scores_are_calibrated_on_holdout(spark, sf001):
     out = learn.job_failure_prediction(spark, sf001)
     assert out.count() == out.select("job_id").distinct().count()
