@@ -19,6 +19,8 @@ from gridledger.functions.times import parse_text_time
 from gridledger.schemas import DURATION_COLUMNS, STATE_CODES, SUMMARY_COLUMNS, TRACKED_STATES
 
 KEY = "job_id"
+# What summaries need of an event.
+EVENT_COLUMNS = [KEY, "event_time", "jobstatus", "computingsite"]
 
 
 def status_events(log: DataFrame, key: str = KEY) -> DataFrame:

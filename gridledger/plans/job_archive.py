@@ -53,15 +53,19 @@ def job_archive_schema(spark: SparkSession) -> StructType:
     return _SCHEMA[0]
 
 
+def labelled_records(jobs: DataFrame) -> DataFrame:
+    """Job records with their partition ``ind``: the UTC date of the hourly window holding ``statechangetime``."""
+    recs = build_job_records(jobs).where(F.col("statechangetime").isNotNull())
+    return recs.withColumn("ind", F.date_format(F.window("statechangetime", "1 hour").start, "yyyy-MM-dd"))
+
+
 def archive_rows(jobs: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """Job records labelled with their partition, one per ``(ind, job_id)``.
 
-    ``ind`` is the UTC date of the hourly window holding ``statechangetime``; per key the
-    row with the greatest ``(statechangetime, modificationtime)`` wins. With ``fields``, only
+    Per key the row with the greatest ``(statechangetime, modificationtime)`` wins. With ``fields``, only
     those and the keys are read and returned.
     """
-    recs = build_job_records(jobs).where(F.col("statechangetime").isNotNull())
-    recs = recs.withColumn("ind", F.date_format(F.window("statechangetime", "1 hour").start, "yyyy-MM-dd"))
+    recs = labelled_records(jobs)
     if fields is None:
         return latest_rows(recs, ["ind", "job_id"], JOB_ORDER)
     narrow = recs.select("ind", *dict.fromkeys(["job_id", *JOB_ORDER, *fields]))
@@ -79,7 +83,7 @@ def ingest_jobs(spark: SparkSession, jobs: DataFrame, archive: str, start, end,
     """
     seen = Observation()
     batch = extract_jobs(jobs, start, end, closed="left").observe(seen, F.count(F.lit(1)).alias("rows"))
-    rows = archive_rows(stage(spark, batch, "jobs", None))
+    rows = labelled_records(stage(spark, batch, "jobs", None))
     keep = ENRICHMENT_FIELDS if keep_enrichment else None
     written = upsert(spark, archive, rows, "job_id", JOB_ORDER, job_archive_schema(spark), keep_fields=keep)
     stats = {"rows_read": seen.get["rows"], "rows_written": written["rows"], "partitions": written["partitions"]}
@@ -94,7 +98,7 @@ def backfill_jobs(spark: SparkSession, jobs: DataFrame, archive: str, first_day,
     Only partitions in the range are rewritten; others keep their files. Running it twice
     changes nothing.
     """
-    rows = archive_rows(extract_jobs(jobs, first_day, end_day, closed="left"))
+    rows = labelled_records(extract_jobs(jobs, first_day, end_day, closed="left"))
     keep = ENRICHMENT_FIELDS if keep_enrichment else None
     return upsert(spark, archive, rows, "job_id", JOB_ORDER, job_archive_schema(spark), keep_fields=keep)
 

@@ -8,7 +8,6 @@ summarises again only jobs with events on days that have grown.
 from __future__ import annotations
 
 import logging
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from gridledger.plans.monitoring import DAYS_UNTIL_READ
 from gridledger.schemas import SUMMARY_COLUMNS
 from gridledger.session import run_dir
 from gridledger.sinks.archive import read_archive, stage, upsert
-from gridledger.sources.tables import extract_status_log, load
+from gridledger.sources.tables import load
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +42,7 @@ def day_counts(events: DataFrame) -> DataFrame:
 
 def read_days(spark: SparkSession, events: DataFrame, archive: str, ledger: str) -> dict:
     """Merge new whole days of status events into the job archive and note in the ledger what was read of each."""
+    events = stage(spark, events.select(*lc.EVENT_COLUMNS), "events", None)
     stored = scan_key_range(ja._archive_columns(spark, archive, *SUMMARY_COLUMNS), events, "job_id")
     done = ja.merge_status(spark, archive, events, locate_targets(events.select("job_id"), stored), lambda _: events)
     upsert(spark, ledger, day_counts(events), "day", [], LEDGER)
@@ -52,15 +52,14 @@ def read_days(spark: SparkSession, events: DataFrame, archive: str, ledger: str)
 def repair_days(spark: SparkSession, status_log: DataFrame, archive: str, ledger: str) -> dict:
     """Summarise again, from their whole logs, the archived jobs with events on days that the log holds more of
     than was read, and note the new counts. Run again, it finds nothing to do."""
-    events = lc.status_events(status_log)
+    events = stage(spark, lc.status_events(status_log).select(*lc.EVENT_COLUMNS), "events", None)
     read = read_archive(spark, ledger, LEDGER).select("day", F.col("n_events").alias("n_read"))
     grown = stage(spark, day_counts(events).join(read, "day", "left").where(
         F.col("n_events") > F.coalesce("n_read", F.lit(0))), "grown-days", None)
     days = [r["day"] for r in grown.select("day").orderBy("day").collect()]
     if not days:
         return {"days": [], "rows": 0}
-    span = extract_status_log(status_log, days[0], days[-1] + timedelta(days=1), closed="left")
-    touched = lc.status_events(span).where(F.to_date("event_time").isin(days)).select("job_id").distinct()
+    touched = stage(spark, events.where(F.to_date("event_time").isin(days)).select("job_id").distinct(), "touched-jobs", None)
     done = ja.summarise_again(spark, archive, touched, events)
     upsert(spark, ledger, grown.drop("n_read"), "day", [], LEDGER)
     log.info("status repair: %d days, %d jobs", len(days), done["rows"])

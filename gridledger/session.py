@@ -38,10 +38,12 @@ LISTED_KEYS = 256
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on to an existing session."""
+    """Apply the settings that results and running times depend on to an existing session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     spark.conf.set("spark.sql.parquet.pushdown.inFilterThreshold", str(LISTED_KEYS))
+    # A job's events reach their aggregation sorted by job: without this, Spark hashes and then sorts them again.
+    spark.conf.set("spark.sql.execution.replaceHashWithSortAgg", "true")
     return spark
 
 

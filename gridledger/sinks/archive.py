@@ -131,7 +131,7 @@ def stage(spark: SparkSession, df: DataFrame, label: str, partition: str | None
 def stage_counted(spark: SparkSession, df: DataFrame, label: str) -> tuple[DataFrame, list[str], int]:
     """A staged frame with its partitions and row count, both observed while it is written."""
     seen = Observation()
-    staged = stage(spark, df.observe(seen, F.count(F.lit(1)).alias("rows"), F.collect_set("ind").alias("parts")), label)
+    staged = stage(spark, df.observe(seen, F.count(F.lit(1)).alias("rows"), F.collect_set("ind").alias("parts")), label, None)
     return staged, sorted(seen.get["parts"]), seen.get["rows"]
 
 

@@ -9,6 +9,7 @@ from gridledger.operators import lifecycle as lc
 from gridledger.plans import status, status_repair
 from gridledger.plans.job_archive import build_job_archive, job_archive_schema
 from gridledger.schemas import SUMMARY_COLUMNS
+from gridledger.session import prepare
 from gridledger.sinks.archive import read_archive, upsert
 from gridledger.sources.tables import load
 from tests.helpers import assert_matches_sql, assert_same_rows
@@ -32,6 +33,14 @@ def test_repairs_touch_only_grown_days_and_end_as_if_nothing_was_late(spark, sf0
     assert_same_rows(stored.toPandas(), whole.toPandas())
 
 
+def test_summaries_sort_the_events_once(spark):
+    log = spark.range(100).selectExpr("id % 9 AS job_id", "'running' AS jobstatus", "'SITE_A' AS computingsite",
+                                      "timestamp_seconds(1709251200 + id) AS event_time")
+    prepare(spark)
+    text = lc.status_summary(log)._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" not in text and text.count("Sort [") == 1, text
+
+
 def test_segments_match_sql(spark, odd):
     assert_matches_sql(status.segmented_status_summary(spark, odd), odd, status.SEGMENTED_STATUS_SUMMARY_SQL)
 
