@@ -143,7 +143,8 @@ def enrich_status_day(spark: SparkSession, status_log: DataFrame, archive: str,
     """
     d0 = as_datetime(day)
     d1 = d0 + timedelta(days=1)
-    day_events = lc.status_events(extract_status_log(status_log, d0, d1, closed="left"))
+    day_events = stage(spark, lc.status_events(extract_status_log(status_log, d0, d1, closed="left")).select(
+        *lc.EVENT_COLUMNS), "day-events", None)
     read = slice_stats(day_events, "job_id")
     if not read["rows_read"]:
         return {**read, "keys_matched": 0, "keys_unmatched": 0, "partitions": []}
@@ -205,13 +206,20 @@ def _summaries_of(spark, archive) -> DataFrame:
     return _archive_columns(spark, archive, *SUMMARY_COLUMNS).where(F.col("js_start").isNotNull())
 
 
+def log_in_time_order(spark: SparkSession, status_log: DataFrame) -> DataFrame:
+    """A copy of the status log sorted by event time, of which reading one day opens only that day's row groups."""
+    rows = status_log.select("job_id", "jobstatus", "computingsite", "modiftime_extended").where(
+        F.col("modiftime_extended").isNotNull())
+    return stage(spark, rows.repartitionByRange("modiftime_extended").sortWithinPartitions("modiftime_extended"), "log", None)
+
+
 def enrich_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily status enrichment run for every day of the log, in order, over a fresh archive.
 
     Returns the state fields of every archived job that received events.
     """
     archive, _ = build_job_archive(spark, data_dir)
-    status_log = load(spark, data_dir, "job_status_log")
+    status_log = log_in_time_order(spark, load(spark, data_dir, "job_status_log"))
     for day in _event_days(lc.status_events(status_log)):
         enrich_status_day(spark, status_log, archive, day)
     return _summaries_of(spark, archive)

@@ -79,3 +79,22 @@ def test_lookups_skip_row_groups_that_lack_the_keys(spark, scratch):
     read = jdf.queryExecution().executedPlan().collectLeaves().apply(0).metrics().apply("numOutputRows").value()
     # The keys lie in one of 20 partitions, all of which span them; a few false positives are allowed.
     assert 0 < read <= 8_000, plan
+
+
+def test_one_day_of_an_ordered_log_is_read_alone(spark):
+    from gridledger.plans.job_archive import log_in_time_order
+    from gridledger.sources.tables import extract_status_log
+    # Made-up events of 40 days, in no order of time.
+    log = spark.range(4000).selectExpr(
+        "id AS job_id", "'running' AS jobstatus", "'SITE_A' AS computingsite",
+        "date_format(timestamp_seconds(1709251200 + (id * 7919) % 4000 * 864), 'yyyy-MM-dd HH:mm:ss.SSSSSS') AS modiftime_extended")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ordered = log_in_time_order(spark, log)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    day = extract_status_log(ordered, date(2024, 3, 10), date(2024, 3, 11), closed="left")
+    jdf = day._jdf
+    jdf.collectToPython()
+    read = jdf.queryExecution().executedPlan().collectLeaves().apply(0).metrics().apply("numOutputRows").value()
+    assert day.count() == 100 and ordered.count() == 4000 and read <= 2000
